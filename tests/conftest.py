@@ -6,6 +6,7 @@ from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -48,6 +49,14 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(value):
+    if hasattr(value, "to_pydatetime"):
+        value = value.to_pydatetime()
+    if isinstance(value, datetime.datetime):
+        if value.time() == datetime.time(0):
+            return value.date().isoformat()
+        return value.replace(tzinfo=None).isoformat()
+    if isinstance(value, datetime.date):
+        return value.isoformat()
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
