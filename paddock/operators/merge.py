@@ -141,26 +141,28 @@ def append_partitions(lake, table: str, rows: DataFrame) -> None:
      .partitionBy(part).parquet(lake.path(table)))
 
 
-def overwrite_table(lake, table: str, rows: DataFrame) -> None:
+def overwrite_table(lake, table: str, rows: DataFrame, reads_target: bool = False) -> None:
     """Replace a table as a whole (snapshots, rebuilds, stored reports).
 
-    The new content is staged first, so a rebuild may read the table it
-    replaces.
+    When ``rows`` is computed from the table it replaces, it is staged first,
+    since Spark refuses to overwrite a path the same plan reads.
     """
     cols = [f.name for f in lake.schema(table).fields]
     rows = rows.select(*cols)
     part = lake.partition_col(table)
+
+    def write(df: DataFrame, path: str) -> None:
+        if part:
+            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+
+    if not reads_target:
+        write(rows, lake.path(table))
+        return
     stage = lake.staging_path(table)
-    writer = rows.write.mode("overwrite")
-    if part:
-        rows.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(stage)
-    else:
-        writer.parquet(stage)
-    staged = lake.spark.read.schema(lake.schema(table)).parquet(stage)
-    out = staged.write.mode("overwrite")
-    if part:
-        out = out.partitionBy(part)
-    out.parquet(lake.path(table))
+    write(rows, stage)
+    write(lake.spark.read.schema(lake.schema(table)).parquet(stage), lake.path(table))
     lake.remove_staging(stage)
 
 

@@ -171,10 +171,15 @@ def drop_partitions_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- marts
 
 
-def _transform_lake(run: Run, gold: list[str]) -> Lake:
-    """Lake with silver loaded through the batch and ``gold`` up to the one before."""
-    lake = run.lake_before(list(SILVER_TABLES) + gold)
-    batches.ingest_all(lake, run.landing, run.date, run.data_source, run.instant)
+MART_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+
+
+def _transform_lake(run: Run, gold: list[str], feeds=MART_INPUTS) -> Lake:
+    """Lake with the marts' input feeds loaded through the batch and ``gold``
+    up to the batch before."""
+    lake = run.lake_before([f"silver.{f}" for f in feeds] + gold)
+    batches.ingest_all(lake, run.landing, run.date, run.data_source, run.instant,
+                       [FEEDS[f] for f in feeds])
     return lake
 
 
@@ -269,7 +274,7 @@ def load_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transform_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the four gold tables for a batch whose feeds are loaded."""
     run = Run(spark, sf_dir)
-    lake = _transform_lake(run, list(GOLD_TABLES))
+    lake = _transform_lake(run, list(GOLD_TABLES), tuple(FEEDS))
     transform.transform_batch(lake, run.date, run.instant)
     return batches.gold_counts(lake)
 
