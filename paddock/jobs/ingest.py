@@ -66,7 +66,12 @@ def ingest_feed(
     lake: Lake, landing: Landing, feed: Feed | str, date: str, data_source: str,
     instant=None, validate: bool = True,
 ) -> bool:
-    """Load one feed of batch ``date`` into silver; False when it has no rows."""
+    """Load one feed of batch ``date`` into silver; False when it has no rows.
+
+    The newest batch always wins: a replayed snapshot older than the stored
+    one is skipped, and an upserted row never replaces a row of a later
+    batch, so replaying any batch changes no business column.
+    """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     instant = instant or now()
     raw = landing.batch(feed, date)
@@ -74,6 +79,8 @@ def ingest_feed(
         return False
     table = f"silver.{feed.name}"
     if feed.kind != FACT:
+        if stored_batch(lake, table) > date:
+            return False
         overwrite_table(lake, table, to_silver(raw, feed, data_source, instant))
         return True
     if validate:
@@ -83,13 +90,21 @@ def ingest_feed(
     try:
         touched = touched_values(batch, BUCKET)
         target = lake.read(table).where(in_values(BUCKET, touched))
-        merged = upsert_rows(target, batch, feed.keys)
-        replace_partitions(lake, table, merged, touched)
+        merged = upsert_rows(target, batch, feed.keys, newer="file_date")
+        replace_partitions(lake, table, merged, touched, may_empty=False)
     finally:
         batch.unpersist()
     return True
 
 
+def stored_batch(lake: Lake, table: str) -> str:
+    """Batch date of the snapshot a table holds ('' when empty or absent)."""
+    if not lake.exists(table):
+        return ""
+    row = lake.read(table).agg(F.max("file_date").alias("d")).collect()[0]
+    return row.d or ""
+
+
 def batch_rows_renamed(lake: Lake, landing: Landing, date: str, data_source: str,
                        instant) -> DataFrame | None:
     """Batch results after the lowest-id rule, in silver names, with partition."""
@@ -121,7 +136,8 @@ def overwrite_race_partitions(
         table = "silver.results"
         target = lake.read(table).where(in_values(BUCKET, touched))
         kept = target.join(batch.select("race_id").distinct(), "race_id", "left_anti")
-        replace_partitions(lake, table, kept.unionByName(batch.select(*target.columns)), touched)
+        replace_partitions(lake, table, kept.unionByName(batch.select(*target.columns)),
+                           touched, may_empty=False)
     finally:
         batch.unpersist()
     return True

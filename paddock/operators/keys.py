@@ -30,17 +30,19 @@ def key_report(
     ``rows`` are the raw rows (repeats counted every time); ``checked`` the
     rows whose keys are merged (for results, after the lowest-id rule).
     A key conflicts when two of its rows differ in some column: the minimum
-    and maximum of the whole row differ, which a partial aggregate finds
-    without collecting any group.
+    and maximum of a 64-bit hash of the whole row differ. That is a
+    fixed-width partial aggregate, so no group is ever collected and a hot
+    key costs no more than any other. (Two different rows colliding on the
+    hash, a chance of 2^-64 per pair, would hide a conflict.)
     """
     keys = list(keys)
-    whole = F.struct(*[F.col(c) for c in checked.columns])
+    whole = F.xxhash64(*[F.col(c) for c in checked.columns])
     raw_counts = rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("rows"))
     nulls = checked.groupBy("file_date").agg(F.count_if(any_null(keys)).alias("null_keys"))
     conflicts = (
         checked.where(~any_null(keys))
         .groupBy("file_date", *keys)
-        .agg((~F.min(whole).eqNullSafe(F.max(whole))).alias("__differs"))
+        .agg((F.min(whole) != F.max(whole)).alias("__differs"))
         .where(F.col("__differs"))
         .groupBy("file_date")
         .agg(F.count(F.lit(1)).alias("conflicting_keys"))

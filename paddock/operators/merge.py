@@ -6,10 +6,10 @@ partition-scoped rewrite:
 1. ``upsert_rows`` / ``upsert_columns`` compute the new content of the
    touched partitions as a pure function (anti join + union, or a full
    outer join with presence flags);
-2. ``replace_partitions`` writes that content to a staging folder (which
-   also cuts the lineage, so a lost executor never recomputes the merge),
-   then swaps it in with a dynamic partition overwrite by path, so every
-   partition the batch does not touch keeps its files.
+2. ``replace_partitions`` swaps that content in with a dynamic partition
+   overwrite by path, so every partition the batch does not touch keeps its
+   files. Spark writes the new partitions to a job staging folder and moves
+   them in at commit, so the merge may read the partitions it replaces.
 
 Only the batch's partitions of the target are read: the target is filtered
 on the partition column before the join, which prunes at file listing.
@@ -99,12 +99,20 @@ def touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def replace_partitions(lake, table: str, rows: DataFrame, touched: Sequence) -> None:
+def replace_partitions(
+    lake, table: str, rows: DataFrame, touched: Sequence, may_empty: bool = True
+) -> None:
     """Make ``rows`` the whole content of the ``touched`` partitions of ``table``.
 
-    Partitions outside ``touched`` keep their files. When a touched partition
-    ends up with no rows, a dynamic overwrite cannot remove it, so the table
-    is rewritten whole from the untouched partitions plus ``rows``.
+    Partitions outside ``touched`` keep their files. A dynamic partition
+    overwrite writes into a job staging folder and swaps partitions in at
+    commit, so ``rows`` may be computed from the partitions it replaces.
+
+    A dynamic overwrite cannot remove a partition that ends up with no rows.
+    When that can happen (``may_empty``: a refresh that removes rows), the
+    rows are staged first and, if a touched partition is missing from them,
+    the table is rewritten whole from the untouched partitions plus ``rows``.
+    An upsert never empties a touched partition, since each holds batch rows.
     """
     part = lake.partition_col(table)
     path = lake.path(table)
@@ -115,6 +123,10 @@ def replace_partitions(lake, table: str, rows: DataFrame, touched: Sequence) ->
         return
     if not touched:
         return
+    if not may_empty:
+        (rows.hint("rebalance", part).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+        return
     stage = lake.staging_path(table)
     rows.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(stage)
     present = lake.partition_values(stage, part)
