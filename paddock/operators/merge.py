@@ -100,7 +100,8 @@ def touched_values(df: DataFrame, col: str) -> list:
 
 
 def replace_partitions(
-    lake, table: str, rows: DataFrame, touched: Sequence, may_empty: bool = True
+    lake, table: str, rows: DataFrame, touched: Sequence, may_empty: bool = True,
+    present: set | None = None,
 ) -> None:
     """Make ``rows`` the whole content of the ``touched`` partitions of ``table``.
 
@@ -113,6 +114,8 @@ def replace_partitions(
     rows are staged first and, if a touched partition is missing from them,
     the table is rewritten whole from the untouched partitions plus ``rows``.
     An upsert never empties a touched partition, since each holds batch rows.
+    A caller that already knows which partitions ``rows`` fills passes them
+    as ``present`` and skips the staging.
     """
     part = lake.partition_col(table)
     path = lake.path(table)
@@ -123,6 +126,9 @@ def replace_partitions(
         return
     if not touched:
         return
+    if present is not None:
+        may_empty = not {_partition_text(v) for v in touched} <= {
+            _partition_text(v) for v in present}
     if not may_empty:
         (rows.hint("rebalance", part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
