@@ -8,9 +8,11 @@ finishes, optionally inside an era, and ranks them by average score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.ranking import global_rank
+
 DRIVER = "driver_name"
 TEAM = "team_name"
 
@@ -52,14 +54,12 @@ def dominant(
 def ranked(calc: DataFrame, entity: str, min_count: int, rank_col: str) -> DataFrame:
     """``dominant`` plus a global rank by average (shared ranks, gaps).
 
-    The rank window has no partition key; it runs after the aggregate and
-    the minimum, so it sees one row per qualifying entity, not the finishes.
+    The rank runs after the aggregate and the minimum, on one row per
+    qualifying entity, and is computed across range partitions rather than
+    in a single task.
     """
     agg = calc.groupBy(entity).agg(*_figures()).where(F.col("total_races") >= min_count)
-    w = Window.orderBy(F.col("avg_points").desc())
-    return agg.withColumn(rank_col, F.rank().over(w).cast("int")).orderBy(
-        F.col("avg_points").desc()
-    )
+    return global_rank(agg, "avg_points", rank_col).orderBy(F.col("avg_points").desc())
 
 
 def yearly_stats(

@@ -25,6 +25,7 @@ from paddock.operators.dedup import lowest_result_per_driver
 from paddock.plans.silver import silver_as_of, to_silver
 from paddock.sources.feeds import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS
 from paddock.sources.landing import Landing
+from paddock.workspace import checkpoint_root
 
 TOP = 10
 
@@ -143,11 +144,15 @@ def result_versions(landing: Landing, date: str, data_source: str, instant) -> D
     names, with ``next_date``: the next batch that delivers the same result
     id (NULL while it is current). A row is current at batch ``d`` exactly
     when ``file_date <= d < next_date``.
+
+    The marts read these rows several times, so they are checkpointed once
+    to the shared checkpoint folder instead of re-scanning the feed per use.
     """
     rows = lowest_result_per_driver(landing.read_upto(RESULTS, date))
     silver = to_silver(rows, RESULTS, data_source, instant)
     w = Window.partitionBy("result_id").orderBy("file_date")
-    return silver.withColumn("next_date", F.lead("file_date").over(w))
+    checkpoint_root(landing.spark)
+    return silver.withColumn("next_date", F.lead("file_date").over(w)).checkpoint(eager=True)
 
 
 def _calendar(landing: Landing, date: str) -> DataFrame:
