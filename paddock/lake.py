@@ -136,6 +136,17 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def ensure(self, table: str) -> None:
+        """Create the table empty, with its declared types, when it is absent."""
+        if self.exists(table):
+            return
+        empty = self.spark.createDataFrame([], self.schema(table))
+        part = self.partition_col(table)
+        writer = empty.write.mode("overwrite")
+        if part:
+            writer = writer.partitionBy(part)
+        writer.parquet(self.path(table))
+
     def view(self, table: str) -> DataFrame:
         """The stored table without its storage-only partition column."""
         return self.read(table).select(*self.business_columns(table))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock import catalog
 from paddock.jobs import batches, ingest, rebuild, transform
 from paddock.lake import GOLD_TABLES, SILVER_TABLES, Lake
 from paddock.operators import dominance as dom
@@ -125,8 +126,10 @@ def ingest_all_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all eight feeds of the batch in series, then report rows per race."""
     run = Run(spark, sf_dir)
     lake = run.lake_before(SILVER_TABLES)
+    catalog.register(lake)
     batches.ingest_all(lake, run.landing, run.date, run.data_source, run.instant)
-    return rows_per_race_of(lake.view("silver.results"))
+    catalog.refresh(lake)
+    return rows_per_race_of(spark.table("silver.results"))
 
 
 def raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -396,3 +396,34 @@ FROM drivers d WHERE d.file_date = (SELECT max(file_date) FROM drivers_now)"""
 INGEST_RACES_SQL = f"""{_with(_BASE)}
 SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, date, time,
        file_date FROM races_now"""
+
+
+def _count(label: str, sql: str) -> str:
+    return f"SELECT '{label}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+_SILVER_SQL = {
+    "silver.circuits": INGEST_CIRCUITS_SQL,
+    "silver.races": INGEST_RACES_SQL,
+    "silver.constructors": INGEST_CONSTRUCTORS_SQL,
+    "silver.drivers": INGEST_DRIVERS_SQL,
+    "silver.results": INGEST_RESULTS_SQL,
+    "silver.pit_stops": INGEST_PIT_STOPS_SQL,
+    "silver.lap_times": INGEST_LAP_TIMES_SQL,
+    "silver.qualifying": INGEST_QUALIFYING_SQL,
+}
+_GOLD_SQL = {
+    "race_results": RACE_RESULTS_SQL,
+    "driver_standings": DRIVER_STANDINGS_SQL,
+    "constructor_standings": CONSTRUCTOR_STANDINGS_SQL,
+    "calculated_race_results": CALCULATED_RESULTS_SQL,
+}
+
+# Row count of every stored table after loading every batch.
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    [_count(t, q) for t, q in _SILVER_SQL.items()]
+    + [_count(f"gold.{t}", q) for t, q in _GOLD_SQL.items()]
+)
+
+# Row count of the four gold tables after the latest batch's refresh.
+GOLD_COUNTS_SQL = " UNION ALL ".join(_count(t, q) for t, q in _GOLD_SQL.items())

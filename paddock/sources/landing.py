@@ -34,6 +34,7 @@ from paddock.sources.feeds import (
 )
 
 _DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/"
+_DATE_CACHE: dict[tuple, dict[str, list[str]]] = {}
 
 
 def _feed(feed: Feed | str) -> Feed:
@@ -88,10 +89,15 @@ class Landing:
         bounded by the calendar, not by the data volume.
         """
         feed = _feed(feed)
+        if feed.name not in self._dates:
+            self._list_all_dates()
         if feed.name not in self._dates:
             self._dates[feed.name] = sorted(self._list_dates(feed))
         return self._dates[feed.name]
 
+    def _list_all_dates(self) -> None:
+        """Fill the date lists of every feed at once, when the layout allows."""
+
     def all_dates(self, upto: str | None = None) -> list[str]:
         out = sorted({d for f in ALL_FEEDS for d in self.dates(f)})
         return [d for d in out if upto is None or d <= upto]
@@ -124,6 +130,42 @@ class TableLanding(Landing):
         rows = self.read(feed).select("file_date").distinct().collect()
         return [r.file_date for r in rows if r.file_date is not None]
 
+    def _signature(self) -> tuple:
+        """Modification time and size of every feed's landing path."""
+        out = []
+        for f in ALL_FEEDS:
+            fs, jpath = hadoop_fs(self.spark, self.path(f))
+            if fs.exists(jpath):
+                st = fs.getFileStatus(jpath)
+                out.append((f.name, st.getModificationTime(), st.getLen()))
+        return tuple(out)
+
+    def _list_all_dates(self) -> None:
+        """Distinct batch dates of all eight feeds in one job (a union of
+        per-feed distinct scans of the one ``file_date`` column).
+
+        The lists are kept for the life of the process, keyed by the landing
+        root and every feed path's modification time and size, so a new
+        landing invalidates them and repeated runs do not rescan.
+        """
+        key = (self.root, self._signature())
+        if key in _DATE_CACHE:
+            self._dates.update({k: list(v) for k, v in _DATE_CACHE[key].items()})
+            return
+        parts = [
+            self.read(f).select(F.lit(f.name).alias("feed"), "file_date").distinct()
+            for f in ALL_FEEDS
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        found: dict[str, list[str]] = {f.name: [] for f in ALL_FEEDS}
+        for r in union.where(F.col("file_date").isNotNull()).collect():
+            found[r.feed].append(r.file_date)
+        for name, dates in found.items():
+            self._dates.setdefault(name, sorted(dates))
+        _DATE_CACHE[key] = {k: list(v) for k, v in self._dates.items()}
+
 
 class FolderLanding(Landing):
     """Dated landing folders holding each feed in its native text format."""
