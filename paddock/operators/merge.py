@@ -4,8 +4,8 @@ Parquet has no MERGE, so an upsert is expressed as DataFrame algebra and a
 partition-scoped rewrite:
 
 1. ``upsert_rows`` / ``upsert_columns`` compute the new content of the
-   touched partitions as a pure function (anti join + union, or a full
-   outer join with presence flags);
+   touched partitions as a pure function (a full outer join on the key
+   with presence flags);
 2. ``replace_partitions`` swaps that content in with a dynamic partition
    overwrite by path, so every partition the batch does not touch keeps its
    files. Spark writes the new partitions to a job staging folder and moves
@@ -30,18 +30,22 @@ def upsert_rows(
 
     With ``newer`` set, a source row replaces a target row only when its
     ``newer`` value is at least the target's, so a late file can never undo
-    a newer batch.
+    a newer batch. One full outer join on the key decides every row, so the
+    target partitions are read and shuffled once.
     """
     keys = list(keys)
+    cols = target.columns
+    t = target.select(*keys, F.struct(*cols).alias("__t"))
+    s = source.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("__s"))
+    take_source = F.col("__s").isNotNull()
     if newer is not None:
-        t = target.select(*keys, F.col(newer).alias("__tgt_newer"))
-        source = (
-            source.join(t, keys, "left")
-            .where(F.col("__tgt_newer").isNull() | (F.col(newer) >= F.col("__tgt_newer")))
-            .drop("__tgt_newer")
+        take_source = take_source & (
+            F.col("__t").isNull()
+            | (F.col(f"__s.{newer}") >= F.col(f"__t.{newer}"))
+            | F.col(f"__t.{newer}").isNull()
         )
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    row = F.when(take_source, F.col("__s")).otherwise(F.col("__t"))
+    return t.join(s, keys, "full_outer").select(row.alias("__row")).select("__row.*")
 
 
 def upsert_columns(
