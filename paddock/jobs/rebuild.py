@@ -8,6 +8,7 @@ lake, and to bring a lake to the batch before the one a job should run.
 
 from __future__ import annotations
 
+from paddock.jobs.parallel import concurrently
 from paddock.lake import STORED_TABLES, Lake
 from paddock.operators.merge import overwrite_table
 from paddock.operators.standings import constructor_standings, driver_standings
@@ -40,8 +41,16 @@ def rebuild_table(lake: Lake, landing: Landing, table: str, date: str, data_sour
 
 def rebuild(lake: Lake, landing: Landing, date: str, data_source: str, instant,
             tables=STORED_TABLES) -> None:
-    """Write ``tables`` as of ``date`` (standings after the race results mart)."""
-    order = [t for t in STORED_TABLES if t in tables and "standings" not in t]
-    order += [t for t in STORED_TABLES if t in tables and "standings" in t]
-    for table in order:
-        rebuild_table(lake, landing, table, date, data_source, instant)
+    """Write ``tables`` as of ``date``.
+
+    The silver tables and the two race-keyed marts depend only on the landing
+    data, so they are written side by side; the standings follow, since they
+    are computed from the rebuilt race results mart.
+    """
+    first = [t for t in STORED_TABLES if t in tables and "standings" not in t]
+    then = [t for t in STORED_TABLES if t in tables and "standings" in t]
+    for group in (first, then):
+        concurrently([
+            (lambda t=t: rebuild_table(lake, landing, t, date, data_source, instant))
+            for t in group
+        ])
