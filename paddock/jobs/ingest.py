@@ -92,11 +92,29 @@ def ingest_feed(
         target = lake.read(table).where(in_values(BUCKET, touched))
         merged = upsert_rows(target, batch, feed.keys, newer="file_date")
         replace_partitions(lake, table, merged, touched, may_empty=False)
+        if feed.name == RESULTS.name:
+            write_batch_races(lake, batch, date)
     finally:
         batch.unpersist()
     return True
 
 
+BATCH_RACES = "batch_races"
+
+
+def write_batch_races(lake: Lake, batch: DataFrame, date: str) -> None:
+    """Record which races (and race buckets) a results batch delivered.
+
+    A small manifest partitioned by batch date: the mart refresh reads the
+    batch's races from it with partition pruning, instead of scanning every
+    partition of silver results for rows of that date.
+    """
+    (batch.select("race_id", BUCKET).distinct()
+     .withColumn("file_date", F.lit(date))
+     .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_date").parquet(lake.control_path(BATCH_RACES)))
+
+
 def stored_batch(lake: Lake, table: str) -> str:
     """Batch date of the snapshot a table holds ('' when empty or absent)."""
     if not lake.exists(table):
