@@ -296,3 +296,30 @@ def calculated_as_of(landing: Landing, date: str, data_source: str, instant) ->
         ts.alias("created_date"),
         F.when(F.col("n") > 1, ts).alias("updated_date"),
     )
+
+
+def race_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Per race and driver: laps, best and mean lap, pit stops and stop time.
+
+    Both feeds are aggregated per race and driver before they meet, so the
+    join sees one row per pair; the aggregates are partial before their
+    shuffle, so a driver holding a large share of all laps costs one row per
+    map task. A pair with laps but no stop (or the reverse) is kept.
+    """
+    key = ["race_id", "driver_id"]
+    laps = lap_times.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.min("milliseconds").alias("best_lap_ms"),
+        F.avg("milliseconds").cast("double").alias("mean_lap_ms"),
+    )
+    stops = pit_stops.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("pit_stops"),
+        F.sum("milliseconds").cast("bigint").alias("pit_ms"),
+    )
+    return laps.join(stops, key, "full_outer").select(
+        *key,
+        F.coalesce("laps", F.lit(0)).cast("bigint").alias("laps"),
+        "best_lap_ms", "mean_lap_ms",
+        F.coalesce("pit_stops", F.lit(0)).cast("bigint").alias("pit_stops"),
+        "pit_ms",
+    )

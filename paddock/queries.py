@@ -346,6 +346,14 @@ def profile(spark: SparkSession, sf_dir: str) -> DataFrame:
                                      ["race_id", "race_year", "round", "circuit_id"]))
 
 
+def race_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per race and driver: laps, best and mean lap time, pit stops and stop time."""
+    run = Run(spark, sf_dir)
+    laps = silver_as_of(run.landing, "lap_times", run.date, run.data_source, run.instant)
+    stops = silver_as_of(run.landing, "pit_stops", run.date, run.data_source, run.instant)
+    return marts.race_pace(laps, stops)
+
+
 def dominant_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All-time dominant drivers: at least 50 top-ten finishes, best average first."""
     return dom.dominant(Run(spark, sf_dir).calculated(), dom.DRIVER, dom.MIN_DRIVER_FINISHES)

@@ -427,3 +427,20 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
 
 # Row count of the four gold tables after the latest batch's refresh.
 GOLD_COUNTS_SQL = " UNION ALL ".join(_count(t, q) for t, q in _GOLD_SQL.items())
+
+# Per race and driver pace from the current lap times and pit stops.
+RACE_PACE_SQL = f"""WITH laps AS ({INGEST_LAP_TIMES_SQL}), stops AS ({INGEST_PIT_STOPS_SQL}),
+lap_agg AS (
+  SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS best_lap_ms,
+         CAST(avg(milliseconds) AS DOUBLE) AS mean_lap_ms
+  FROM laps GROUP BY race_id, driver_id
+),
+stop_agg AS (
+  SELECT race_id, driver_id, count(*) AS pit_stops, CAST(sum(milliseconds) AS BIGINT) AS pit_ms
+  FROM stops GROUP BY race_id, driver_id
+)
+SELECT coalesce(l.race_id, s.race_id) AS race_id, coalesce(l.driver_id, s.driver_id) AS driver_id,
+       CAST(coalesce(l.laps, 0) AS BIGINT) AS laps, l.best_lap_ms, l.mean_lap_ms,
+       CAST(coalesce(s.pit_stops, 0) AS BIGINT) AS pit_stops, s.pit_ms
+FROM lap_agg l FULL OUTER JOIN stop_agg s
+  ON l.race_id = s.race_id AND l.driver_id IS NOT DISTINCT FROM s.driver_id"""

@@ -33,6 +33,7 @@ CASES = [
     (q.profile, ref.PROFILE_COLUMNS_SQL, ()),
     (q.raw_tables, ref.RAW_TABLES_SQL, ()),
     (q.validate_merge_keys, ref.VALIDATE_MERGE_KEYS_SQL, ()),
+    (q.race_pace, ref.RACE_PACE_SQL, ()),
 ]
 
 SCALES = ["sf0.01", "odd"]
