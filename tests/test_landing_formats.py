@@ -100,3 +100,25 @@ def test_multiline_arrays_and_headerless_splits(spark, landing_root):
         (5, "1:37.284", "2021-03-28"), (6, "1:38.001", "2021-03-28")}
     q = {r.qualifyId: r for r in landing.read("qualifying").collect()}
     assert q[101].q1 == "" and q[101].q2 == SENTINEL and q[100].q3 == "1:29.5"
+
+
+def test_folder_landing_loads_through_every_batch(spark, landing_root):
+    from paddock.jobs import batches
+    from paddock.workspace import new_lake
+
+    landing = FolderLanding(spark, landing_root)
+    lake = new_lake(spark)
+    assert batches.backfill(lake, landing, "files") == ["2021-03-21", "2021-03-28"]
+    counts = {r.table_name: r.row_count for r in batches.table_counts(lake).collect()}
+    assert counts["silver.circuits"] == 2
+    assert counts["silver.results"] == 2
+    assert counts["silver.pit_stops"] == 2
+    assert counts["silver.lap_times"] == 2
+    assert counts["silver.qualifying"] == 2
+    # No races, drivers or constructors landed, so every result is an orphan.
+    assert counts["gold.race_results"] == 0
+    circuits = {r.circuit_id: r for r in lake.view("silver.circuits").collect()}
+    assert circuits[2].altitude is None and circuits[1].location == "Montréal"
+    assert circuits[1].file_date == "2021-03-21" and circuits[1].data_source == "files"
+    stops = {r.driver_id: r.stop for r in lake.view("silver.pit_stops").collect()}
+    assert stops == {5: "1", 6: "2"}
