@@ -186,8 +186,3 @@ def drop_races_then_append(
     append_partitions(lake, table, staged)
     lake.remove_staging(stage)
     return True
-
-
-def touched_fact_partitions(lake: Lake, table: str, date: str) -> list:
-    rows = lake.read(table).where(F.col("file_date") == F.lit(date))
-    return touched_values(rows, BUCKET)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from paddock.sources.feeds import ALL_FEEDS, FEEDS, LINEAGE
+from paddock.sources.feeds import ALL_FEEDS, FEEDS
 from paddock.sources.landing import hadoop_fs, path_exists
 
 BUCKET = "race_bucket"
@@ -181,9 +181,6 @@ class Lake:
         fs, jpath = hadoop_fs(self.spark, path)
         fs.delete(jpath, True)
 
-    def count(self, table: str) -> int:
-        return self.read(table).count()
-
     def counts_frame(self, tables=STORED_TABLES) -> DataFrame:
         """One row per table with its row count, computed in one job."""
         frames = [
@@ -195,7 +192,3 @@ class Lake:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
-
-
-def lineage_names() -> tuple[str, ...]:
-    return LINEAGE

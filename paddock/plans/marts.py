@@ -34,10 +34,6 @@ RACE_RESULT_COLUMNS = [
     "driver_name", "driver_nationality", "team", "grid", "fastest_lap", "race_time", "points",
     "position", "file_date", "created_date",
 ]
-CALC_COLUMNS = [
-    "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
-    "calculated_points", "created_date", "updated_date",
-]
 CALC_FULL_COLUMNS = [
     "race_year", "team_name", "driver_name", "position", "points", "calculated_points",
 ]

@@ -35,9 +35,6 @@ from paddock.workspace import new_lake
 DATA_SOURCE = "feed"
 SEASON = 2020
 
-DIMENSION_TABLES = ("silver.circuits", "silver.races", "silver.drivers", "silver.constructors")
-
-
 class Run:
     """One job run: landing, batch date, load instant and label."""
 
@@ -455,6 +452,3 @@ def season_constructor_standings(spark: SparkSession, sf_dir: str,
     """Constructor standings of one season, best rank first."""
     st = constructor_standings(Run(spark, sf_dir).race_results())
     return st.where(F.col("race_year") == year).orderBy("rank")
-
-
-FEED_NAMES = tuple(FEEDS)
