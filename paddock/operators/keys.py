@@ -37,8 +37,13 @@ def key_report(
     """
     keys = list(keys)
     whole = F.xxhash64(*[F.col(c) for c in checked.columns])
-    raw_counts = rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("rows"))
-    nulls = checked.groupBy("file_date").agg(F.count_if(any_null(keys)).alias("null_keys"))
+    if checked is rows:
+        counts = rows.groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(any_null(keys)).alias("null_keys"))
+    else:
+        counts = rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("rows")).join(
+            checked.groupBy("file_date").agg(F.count_if(any_null(keys)).alias("null_keys")),
+            "file_date", "left")
     conflicts = (
         checked.where(~any_null(keys))
         .groupBy("file_date", *keys)
@@ -48,8 +53,7 @@ def key_report(
         .agg(F.count(F.lit(1)).alias("conflicting_keys"))
     )
     return (
-        raw_counts.join(nulls, "file_date", "left")
-        .join(conflicts, "file_date", "left")
+        counts.join(conflicts, "file_date", "left")
         .select(
             F.lit(feed).alias("feed"),
             "file_date",
