@@ -1,7 +1,7 @@
 """Exposing a lake's tables in the session catalog.
 
 Jobs read and write tables by path; analysts query them by name. ``register``
-declares every stored table as an external table (``<layer db>.<table>``)
+declares every stored table and stored report as an external table (``<layer db>.<table>``)
 over its folder; ``refresh`` makes files written since visible to readers of
 those names (new partitions are recovered, cached listings dropped). Dropping
 such a table removes the name only, never the files.
@@ -9,7 +9,7 @@ such a table removes the name only, never the files.
 
 from __future__ import annotations
 
-from paddock.lake import STORED_TABLES, Lake
+from paddock.lake import REPORT_TABLES, STORED_TABLES, Lake
 
 
 def table_name(table: str, databases: dict[str, str]) -> str:
@@ -24,7 +24,7 @@ def register(lake: Lake, databases: dict[str, str] | None = None) -> list[str]:
     for db in databases.values():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     names = []
-    for table in STORED_TABLES:
+    for table in STORED_TABLES + REPORT_TABLES:
         if not lake.exists(table):
             continue
         name = table_name(table, databases)
@@ -45,7 +45,7 @@ def refresh(lake: Lake, databases: dict[str, str] | None = None) -> None:
     """Make newly written files of every registered table visible by name."""
     databases = databases or {"silver": "silver", "gold": "gold"}
     spark = lake.spark
-    for table in STORED_TABLES:
+    for table in STORED_TABLES + REPORT_TABLES:
         name = table_name(table, databases)
         if not spark.catalog.tableExists(name):
             continue

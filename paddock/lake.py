@@ -78,6 +78,11 @@ GOLD_TABLES = (
     "gold.calculated_race_results",
 )
 STORED_TABLES = SILVER_TABLES + GOLD_TABLES
+REPORT_TABLES = (
+    "gold.calculated_race_results_full",
+    "gold.dominant_driver_stats",
+    "gold.dominant_team_stats",
+)
 
 
 def silver_schema(spark: SparkSession, feed_name: str) -> StructType:

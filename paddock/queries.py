@@ -224,7 +224,8 @@ def calculated_results_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = "gold.calculated_race_results_full"
     overwrite_table(lake, table, marts.calculated_full(
         run.landing, run.date, run.data_source, run.instant))
-    return lake.view(table)
+    catalog.register(lake)
+    return spark.table(table)
 
 
 def race_results_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -405,7 +406,8 @@ def _stored_stats(spark, sf_dir, entity, min_count, top, rank_col, table):
     lake = new_lake(spark)
     stats = dom.yearly_stats(Run(spark, sf_dir).calculated(), entity, min_count, top, rank_col)
     overwrite_table(lake, table, stats)
-    return lake.view(table).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
+    catalog.register(lake)
+    return spark.table(table).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
 def dominant_driver_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
