@@ -24,7 +24,7 @@ SAMPLE_ROWS = 20_000
 VOCABULARY = 200
 FOLDS = 3
 #: A word counts as a sign of a category from so many standard errors in every fold.
-LEAST_Z = 1.5
+LEAST_Z = 2.5
 RIDGE = 1.0
 
 _ASCII = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32
@@ -52,16 +52,27 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; the last weight is the bias."""
-    x = np.c_[x, np.ones(len(x))]
-    w = np.zeros(x.shape[1])
-    penalty = np.r_[np.full(x.shape[1] - 1, RIDGE), 1e-3]
+def _dot(words: np.ndarray, before: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Scores of rows given by the words they hold (0/1) and earlier probabilities."""
+    n = words.shape[1]
+    return (words @ w[:n].astype(np.float32)).astype(float) + before @ w[n:-1] + w[-1]
+
+
+def _fit(words: np.ndarray, before: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton steps; the last weight is the bias.
+
+    Some rows at a time, so that no wide copy of the table of words is made.
+    """
+    w = np.zeros(words.shape[1] + before.shape[1] + 1)
+    penalty = np.r_[np.full(len(w) - 1, RIDGE), 1e-3]
     for _ in range(25):
-        p = _sigmoid(x @ w)
-        gradient = x.T @ (p - y) + penalty * w
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty),
-                               gradient)
+        gradient, curve = penalty * w, np.diag(penalty)
+        for at in range(0, len(y), 1000):
+            x = np.c_[words[at:at + 1000], before[at:at + 1000], np.ones(len(y[at:at + 1000]))]
+            p = _sigmoid(x @ w)
+            gradient += x.T @ (p - y[at:at + 1000])
+            curve += (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+        step = np.linalg.solve(curve, gradient)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -134,7 +145,6 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     sample = _sample(docs, labels, categories, sample_rows)
     rows = sample.select("row", "fold", *categories).orderBy("row").toPandas()
     rows = rows.drop_duplicates("row", ignore_index=True)
-    place = {r: i for i, r in enumerate(rows["row"])}
     fold, chain, before = rows["fold"].to_numpy(), [], np.empty((len(rows), 0))
     for category in categories:
         y = rows[category].to_numpy().astype(float)
@@ -143,19 +153,20 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
             before = np.c_[before, np.zeros(len(rows))]
             continue
         vocabulary = _vocabulary(sample, category)
-        x = np.zeros((len(rows), len(vocabulary)))
+        x = np.zeros((len(rows), len(vocabulary)), np.uint8)
         if vocabulary:
             terms = sample.sparkSession.createDataFrame(
                 [(bytearray(w), i) for i, w in enumerate(vocabulary)], "word binary, at int")
             held = (sample.select("row", F.explode("words").alias("word"))
-                    .join(F.broadcast(terms), "word").select("row", "at").toPandas())
-            x[held["row"].map(place).to_numpy(), held["at"].to_numpy()] = 1
-        x = np.c_[x, before]
+                    .join(F.broadcast(terms), "word").select("row", "at").toArrow())
+            place = np.searchsorted(rows["row"].to_numpy(), held.column("row").to_numpy())
+            x[place, held.column("at").to_numpy()] = 1
         unseen = np.zeros(len(rows))
         for f in np.unique(fold):
-            w = _fit(x[fold != f], y[fold != f]) if (fold != f).any() else np.zeros(x.shape[1] + 1)
-            unseen[fold == f] = _sigmoid(x[fold == f] @ w[:-1] + w[-1])
-        w, n = _fit(x, y), len(vocabulary)
+            own, others = fold == f, fold != f
+            w = _fit(x[others], before[others], y[others])
+            unseen[own] = _sigmoid(_dot(x[own], before[own], w))
+        w, n = _fit(x, before, y), len(vocabulary)
         chain.append(Link(category, float(w[-1]), dict(zip(vocabulary, w[:n].tolist())),
                           w[n:-1].tolist(), _best_cut(unseen, y)))
         before = np.c_[before, unseen]
