@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (bitsliced, language, packing, repeats, sharding, simhash, spotsigs,
+from paddock.llm import (bitsliced, language, packing, pieces, repeats, sharding, simhash, spotsigs,
                          toxicity, urls)
 from paddock.llm.shared import table
 
@@ -38,6 +38,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(table(spark, folder, "documents"), toxicity_chain(spark, folder))
 
 
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in SentencePiece ids, and whether they decode to its text again."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, keep_text=True)
+    found = pieces.decode(encoded.withColumnRenamed("text", "given"), "given")
+    return found.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"),
+        (F.col("text") == F.coalesce("given", F.lit(""))).alias("round_trip"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, distance=3)
