@@ -26,6 +26,8 @@ from paddock.llm.shared import ranges, slices, texts_of
 SPACE = "▁"
 #: Words whose ids a Python worker remembers from one batch to the next.
 REMEMBERED = 400_000
+#: Characters of distinct words that are matched together.
+MATCHED = 400_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -219,11 +221,14 @@ class Encoder:
         if new:
             plain = [w for w in new if w.count(SPACE) < 2]
             runs = [w for w in new if w.count(SPACE) >= 2]
-            ids, lengths = self.match(plain) if plain else (self.ids[:0], self.lengths[:0])
+            ends = np.cumsum([len(w) for w in plain]) // MATCHED
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(plain)] if plain else []
+            matched = [self.match(plain[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             rest = [self._fallback(self.vocabulary.merge(w)) for w in runs]
             self.code.update(zip(plain + runs, range(len(self.code), len(self.code) + len(new))))
-            self.ids = np.concatenate([self.ids, ids, *[np.array(r, np.int64) for r in rest]])
-            self.lengths = np.concatenate([self.lengths, lengths, np.array([len(r) for r in rest], np.int64)])
+            self.ids = np.concatenate([self.ids, *[i for i, _ in matched], *[np.array(r, np.int64) for r in rest]])
+            self.lengths = np.concatenate([self.lengths, *[n for _, n in matched],
+                                           np.array([len(r) for r in rest], np.int64)])
         starts = np.cumsum(self.lengths) - self.lengths
         codes = [np.fromiter(map(self.code.__getitem__, w), np.int64, len(w)) for w in split]
         return [self.ids[ranges(starts[c], self.lengths[c])] for c in codes]
@@ -253,7 +258,7 @@ def encode(docs: DataFrame, model: str | None = None, keep_text: bool = False) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 8 << 20):
+            for batch in slices(whole, "text", 4 << 20):
                 ids = encoder(path).encode(texts_of(batch.column("text")))
                 ids = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, ids], [*kept, "ids"])
@@ -272,7 +277,7 @@ def decode(encoded: DataFrame, *kept: str, model: str | None = None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "ids", 8 << 20):
+            for batch in slices(whole, "ids", 4 << 20):
                 texts = [encoder(path).decode(np.frombuffer(i or b"", "<u4")) for i in batch.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.select(kept).columns, pa.array(texts, pa.string())], [*kept, "text"])
