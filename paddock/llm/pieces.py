@@ -25,9 +25,9 @@ from paddock.llm.shared import ranges, slices, texts_of
 
 SPACE = "▁"
 #: Words whose ids a Python worker remembers from one batch to the next.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Characters of distinct words that are matched together.
-MATCHED = 400_000
+MATCHED = 150_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -35,6 +35,28 @@ def _never() -> float:
     return float("inf")
 
 
+@lru_cache(maxsize=1)
+def spelling(path: str) -> list[bytes]:
+    """What each id of a model stands for; special ids stand for nothing."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    found = []
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            found.append(bytes([int(piece[3:-1], 16)]))
+        else:
+            found.append(b"" if model.is_control(i) or model.is_unknown(i) else piece.encode())
+    return found
+
+
+def spelled_out(ids: np.ndarray, spelling: list[bytes]) -> str:
+    """The text of some ids."""
+    raw = b"".join(map(spelling.__getitem__, ids.tolist()))
+    return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+
+
 class Vocabulary:
     """Pieces of a BPE model with byte fallback, and how they merge."""
 
@@ -46,9 +68,6 @@ class Vocabulary:
         self.names = [model.id_to_piece(i) for i in range(size)]
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
-        self.spelled = [b"" if i in special else p.encode() for i, p in enumerate(self.names)]
-        for byte, i in enumerate(self.bytes.tolist()):
-            self.spelled[i] = bytes([byte])
         # Merging takes the pair of the best score; its order is a piece's rank.
         self.rank = {self.names[i]: -model.get_score(i) for i in range(size) if i not in special}
         self.number = {p: i for i, p in enumerate(self.names) if i not in special}
@@ -233,10 +252,6 @@ class Encoder:
         codes = [np.fromiter(map(self.code.__getitem__, w), np.int64, len(w)) for w in split]
         return [self.ids[ranges(starts[c], self.lengths[c])] for c in codes]
 
-    def decode(self, ids: np.ndarray) -> str:
-        raw = b"".join(map(self.vocabulary.spelled.__getitem__, ids.tolist()))
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
-
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
@@ -278,7 +293,8 @@ def decode(encoded: DataFrame, *kept: str, model: str | None = None) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "ids", 4 << 20):
-                texts = [encoder(path).decode(np.frombuffer(i or b"", "<u4")) for i in batch.column("ids").to_pylist()]
+                texts = [spelled_out(np.frombuffer(i or b"", "<u4"), spelling(path))
+                         for i in batch.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.select(kept).columns, pa.array(texts, pa.string())], [*kept, "text"])
 
