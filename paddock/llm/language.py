@@ -81,7 +81,8 @@ def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Languages:
                 [pa.array([lang] * len(held), pa.string()), pa.array(held), pa.array(own[held])],
                 ["lang", "gram", "n"])
 
-    found = (known.join(share, "lang").where(even < F.col("share")).select("text", "lang")
+    # The model holds a table for each language, so their number is small.
+    found = (known.join(F.broadcast(share), "lang").where(even < F.col("share")).select("text", "lang")
              .mapInArrow(run, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(found["lang"].unique())
