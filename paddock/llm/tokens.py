@@ -10,7 +10,7 @@ import numpy as np
 from paddock.llm.shared import ranges
 
 #: Words whose ids a Python worker remembers from one batch to the next.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 #: Stands between words that are encoded in one go.
 _GAP = b"\x00"
 _TAIL = re.compile(rb"([a-z])([.,!?;:]+)(?=\s|$)")
