@@ -28,7 +28,10 @@ def register(lake: Lake, databases: dict[str, str] | None = None) -> list[str]:
         if not lake.exists(table):
             continue
         name = table_name(table, databases)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and owns its data; it is not replaced")
+            spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" for f in lake.schema(table).fields)
         part = lake.partition_col(table)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.lake import BUCKET, Lake
-from paddock.operators.dedup import lowest_result_per_driver
+from paddock.operators.dedup import rows_of_lowest_result
 from paddock.operators.keys import assert_valid, key_report
 from paddock.operators.merge import (
     append_partitions,
@@ -34,8 +34,8 @@ def now() -> datetime:
 
 
 def checked_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Rows whose merge keys are validated (results: after the lowest-id rule)."""
-    return lowest_result_per_driver(raw) if feed.name == RESULTS.name else raw
+    """Rows whose merge keys are validated (results: all that the lowest-id rule may keep)."""
+    return rows_of_lowest_result(raw) if feed.name == RESULTS.name else raw
 
 
 def batch_key_report(landing: Landing, date: str, feeds=FACT_FEEDS) -> DataFrame | None:
@@ -111,7 +111,7 @@ def write_batch_races(lake: Lake, batch: DataFrame, date: str) -> None:
     """
     (batch.select("race_id", BUCKET).distinct()
      .withColumn("file_date", F.lit(date))
-     .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_date").parquet(lake.control_path(BATCH_RACES)))
 
 

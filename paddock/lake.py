@@ -24,6 +24,8 @@ from paddock.sources.landing import hadoop_fs, path_exists
 
 BUCKET = "race_bucket"
 DEFAULT_BUCKET_WIDTH = 100
+#: Control table with a row for each reset of the lake.
+RESETS = "resets"
 
 GOLD_SCHEMAS = {
     "race_results": (
@@ -167,6 +169,13 @@ class Lake:
     def control_path(self, name: str) -> str:
         return f"{self.root}/_control/{name}"
 
+    def stream_checkpoint(self, feed: str) -> str:
+        """Checkpoint of a feed's stream; a reset of the lake starts a new one."""
+        resets = self.control_path(RESETS)
+        count = self.spark.read.schema("id long").parquet(resets).count() if path_exists(
+            self.spark, resets) else 0
+        return self.control_path(f"stream_{feed}" + (f"_{count}" if count else ""))
+
     def partition_values(self, path: str, part: str) -> set[str]:
         """Partition values present under a partitioned folder (a listing, no job)."""
         fs, jpath = hadoop_fs(self.spark, path)

@@ -32,6 +32,16 @@ def lowest_result_per_driver(raw: DataFrame) -> DataFrame:
     return first_per_group(raw, ["file_date", "raceId", "driverId"], [F.col("resultId")])
 
 
+def rows_of_lowest_result(raw: DataFrame) -> DataFrame:
+    """All rows that carry the lowest ``resultId`` of their batch, race and driver.
+
+    Unlike ``lowest_result_per_driver`` this keeps repeats and rows that
+    differ under one id, so that a key check can see them.
+    """
+    w = Window.partitionBy("file_date", "raceId", "driverId").orderBy("resultId")
+    return raw.withColumn(_RN, F.rank().over(w)).where(F.col(_RN) == 1).drop(_RN)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], date_col: str = "file_date") -> DataFrame:
     """Each key takes its row from its latest batch date (exact repeats once)."""
     return first_per_group(df, keys, [F.col(date_col).desc()])

@@ -32,11 +32,12 @@ def key_report(
     A key conflicts when two of its rows differ in some column: the minimum
     and maximum of a 64-bit hash of the whole row differ. That is a
     fixed-width partial aggregate, so no group is ever collected and a hot
-    key costs no more than any other. (Two different rows colliding on the
-    hash, a chance of 2^-64 per pair, would hide a conflict.)
+    key costs no more than any other. The hash skips NULLs, so which
+    columns are NULL is hashed as well. (Two different rows with equal hashes
+    would hide a conflict; for a given pair that is next to impossible.)
     """
     keys = list(keys)
-    whole = F.xxhash64(*[F.col(c) for c in checked.columns])
+    whole = F.xxhash64(*[x for c in checked.columns for x in (F.col(c), F.col(c).isNull())])
     if checked is rows:
         counts = rows.groupBy("file_date").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(any_null(keys)).alias("null_keys"))

@@ -113,13 +113,13 @@ def replace_partitions(
     overwrite writes into a job staging folder and swaps partitions in at
     commit, so ``rows`` may be computed from the partitions it replaces.
 
-    A dynamic overwrite cannot remove a partition that ends up with no rows.
+    A dynamic overwrite leaves a partition as it is when no row goes to it.
     When that can happen (``may_empty``: a refresh that removes rows), the
-    rows are staged first and, if a touched partition is missing from them,
-    the table is rewritten whole from the untouched partitions plus ``rows``.
+    rows are staged first, and each stored partition that is missing from them
+    is overwritten with an empty file; no other partition is touched.
     An upsert never empties a touched partition, since each holds batch rows.
     A caller that already knows which partitions ``rows`` fills passes them
-    as ``present`` and skips the staging.
+    as ``present``, which skips the staging if none is missing.
     """
     part = lake.partition_col(table)
     path = lake.path(table)
@@ -142,17 +142,11 @@ def replace_partitions(
     present = lake.partition_values(stage, part)
     wanted = {_partition_text(v) for v in touched}
     staged = lake.spark.read.schema(lake.schema(table)).parquet(stage)
-    if wanted <= present:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(path))
-    else:
-        others = lake.read(table).where(~in_values(part, list(touched)))
-        full_stage = lake.staging_path(table)
-        (others.unionByName(staged).hint("rebalance", part).write.mode("overwrite")
-         .partitionBy(part).parquet(full_stage))
-        full = lake.spark.read.schema(lake.schema(table)).parquet(full_stage)
-        full.write.mode("overwrite").partitionBy(part).parquet(path)
-        lake.remove_staging(full_stage)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(path))
+    empty = lake.spark.createDataFrame([], lake.schema(table)).drop(part)
+    for value in sorted((wanted - present) & lake.partition_values(path, part)):
+        empty.write.mode("overwrite").parquet(f"{path}/{part}={value}")
     lake.remove_staging(stage)
 
 

@@ -329,7 +329,7 @@ LEFT JOIN (SELECT file_date, count(*) AS conflicting_keys FROM (
 
 VALIDATE_MERGE_KEYS_SQL = " UNION ALL ".join([
     _key_check("results", ["resultId", "raceId"],
-               "(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY "
+               "(SELECT * EXCLUDE (rn) FROM (SELECT *, rank() OVER (PARTITION BY "
                "file_date, raceId, driverId ORDER BY resultId) AS rn FROM results) WHERE rn = 1)"),
     _key_check("pit_stops", ["raceId", "driverId", "stop"], "pit_stops"),
     _key_check("lap_times", ["raceId", "driverId", "lap"], "lap_times"),

@@ -19,6 +19,7 @@ becomes NULL and the row is kept; text fields keep the sentinel exactly.
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ from paddock.sources.feeds import (
     Feed,
 )
 
-_DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/"
 _DATE_CACHE: dict[tuple, dict[str, list[str]]] = {}
 
 
@@ -95,6 +95,10 @@ class Landing:
             self._dates[feed.name] = sorted(self._list_dates(feed))
         return self._dates[feed.name]
 
+    def forget_dates(self) -> None:
+        """List the batch dates afresh when they are next asked for."""
+        self._dates.clear()
+
     def _list_all_dates(self) -> None:
         """Fill the date lists of every feed at once, when the layout allows."""
 
@@ -166,6 +170,11 @@ class TableLanding(Landing):
             self._dates.setdefault(name, sorted(dates))
         _DATE_CACHE[key] = {k: list(v) for k, v in self._dates.items()}
 
+    def forget_dates(self) -> None:
+        super().forget_dates()
+        for key in [k for k in _DATE_CACHE if k[0] == self.root]:
+            del _DATE_CACHE[key]
+
 
 class FolderLanding(Landing):
     """Dated landing folders holding each feed in its native text format."""
@@ -191,7 +200,9 @@ class FolderLanding(Landing):
         if not self.dates(feed):
             return self.spark.createDataFrame([], typed_schema(feed))
         df = self._reader(feed).load(f"{self.root}/*/{feed.path}")
-        date = F.regexp_extract(F.col("_metadata.file_path"), _DATE_IN_PATH, 1)
+        # The dated folder is the one right above the feed's path.
+        dated = rf"/(\d{{4}}-\d{{2}}-\d{{2}})/{re.escape(feed.path)}(?:/|$)"
+        date = F.regexp_extract(F.col("_metadata.file_path"), dated, 1)
         return typed(df.withColumn("file_date", date), feed)
 
     def batch(self, feed: Feed | str, date: str) -> DataFrame | None:

@@ -21,25 +21,26 @@ SENTINEL = "\\N"
 
 @pytest.fixture(scope="module")
 def landing_root():
-    root = tempfile.mkdtemp(prefix="paddock-landing-")
-    d1 = os.path.join(root, "2021-03-21")
-    d2 = os.path.join(root, "2021-03-28")
+    # The landing root itself lies in a dated folder.
+    root = os.path.join(tempfile.mkdtemp(prefix="paddock-landing-"), "2030-01-01", "feeds")
+    d1 = os.path.join(root, "2031-02-02")
+    d2 = os.path.join(root, "2031-02-09")
     os.makedirs(os.path.join(d2, "lap_times"))
     os.makedirs(os.path.join(d2, "qualifying"))
     os.makedirs(d1)
     with open(os.path.join(d1, "circuits.csv"), "w", encoding="utf-8") as f:
         f.write("circuitId,circuitRef,name,location,country,lat,lng,alt,url\n")
-        f.write('1,"albert","Circuit Gilles Ñuñez","Montréal","Canada",-37.8497,144.968,10,'
+        f.write('1,"dunes","Circuito Ñandú","Pérouville","Atlantis",-12.5,77.25,3,'
                 '"http://example.invalid/a"\n')
-        f.write(f'2,"bahrain","Sakhir Track","Sakhir","Bahrain",26.0325,50.5106,{SENTINEL},'
+        f.write(f'2,"fjord","Fjord Ring","Nordby","Arcadia",61.75,8.5,{SENTINEL},'
                 '"http://example.invalid/b"\n')
     with open(os.path.join(d2, "results.json"), "w", encoding="utf-8") as f:
         rows = [
-            {"resultId": 1, "raceId": 10, "driverId": 5, "constructorId": 3, "number": 44,
+            {"resultId": 1, "raceId": 10, "driverId": 5, "constructorId": 3, "number": 71,
              "grid": 0, "position": 1, "positionText": 1, "positionOrder": 1, "points": 25,
-             "laps": 58, "time": "1:32:03.897", "milliseconds": 5523897, "fastestLap": 44,
-             "rank": 1, "fastestLapTime": "1:34.015", "fastestLapSpeed": 203.0, "statusId": 1},
-            {"resultId": 2, "raceId": 10, "driverId": 6, "constructorId": 4, "number": 33,
+             "laps": 50, "time": "2:00:00.500", "milliseconds": 7200500, "fastestLap": 7,
+             "rank": 1, "fastestLapTime": "2:11.111", "fastestLapSpeed": 150.0, "statusId": 1},
+            {"resultId": 2, "raceId": 10, "driverId": 6, "constructorId": 4, "number": 82,
              "grid": 2, "position": SENTINEL, "positionText": "R", "positionOrder": 2,
              "points": 0, "laps": 30, "time": SENTINEL, "milliseconds": SENTINEL,
              "fastestLap": SENTINEL, "rank": SENTINEL, "fastestLapTime": SENTINEL,
@@ -48,18 +49,18 @@ def landing_root():
         f.write("\n".join(json.dumps(r) for r in rows) + "\n")
     with open(os.path.join(d2, "pit_stops.json"), "w", encoding="utf-8") as f:
         json.dump([
-            {"raceId": 10, "driverId": 5, "stop": 1, "lap": 12, "time": "17:28:24",
-             "duration": "23.227", "milliseconds": 23227},
-            {"raceId": 10, "driverId": 6, "stop": "2", "lap": 40, "time": "18:01:02",
-             "duration": "1:02.338", "milliseconds": 62338},
+            {"raceId": 10, "driverId": 5, "stop": 1, "lap": 12, "time": "12:00:01",
+             "duration": "30.500", "milliseconds": 30500},
+            {"raceId": 10, "driverId": 6, "stop": "2", "lap": 40, "time": "12:30:02",
+             "duration": "1:10.250", "milliseconds": 70250},
         ], f, indent=2)
     with open(os.path.join(d2, "lap_times", "lap_times_split_1.csv"), "w") as f:
-        f.write('10,5,1,1,"1:37.284",97284\n10,6,1,2,"1:38.001",98001\n')
+        f.write('10,5,1,1,"2:22.222",142222\n10,6,1,2,"2:23.333",143333\n')
     with open(os.path.join(d2, "qualifying", "qualifying_split_1.json"), "w") as f:
         json.dump([
-            {"qualifyId": 100, "raceId": 10, "driverId": 5, "constructorId": 3, "number": 44,
-             "position": 1, "q1": "1:30.1", "q2": "1:29.9", "q3": "1:29.5"},
-            {"qualifyId": 101, "raceId": 10, "driverId": 6, "constructorId": 4, "number": 33,
+            {"qualifyId": 100, "raceId": 10, "driverId": 5, "constructorId": 3, "number": 71,
+             "position": 1, "q1": "2:20.3", "q2": "2:20.2", "q3": "2:20.1"},
+            {"qualifyId": 101, "raceId": 10, "driverId": 6, "constructorId": 4, "number": 82,
              "position": 20, "q1": "", "q2": SENTINEL, "q3": SENTINEL},
         ], f, indent=2)
     return root
@@ -67,24 +68,24 @@ def landing_root():
 
 def test_dates_per_feed(spark, landing_root):
     landing = FolderLanding(spark, landing_root)
-    assert landing.dates("circuits") == ["2021-03-21"]
-    assert landing.dates("results") == ["2021-03-28"]
-    assert landing.batch("results", "2021-03-21") is None
-    assert landing.all_dates() == ["2021-03-21", "2021-03-28"]
+    assert landing.dates("circuits") == ["2031-02-02"]
+    assert landing.dates("results") == ["2031-02-09"]
+    assert landing.batch("results", "2031-02-02") is None
+    assert landing.all_dates() == ["2031-02-02", "2031-02-09"]
 
 
 def test_csv_header_sentinel_becomes_null_and_text_kept(spark, landing_root):
     rows = {r.circuitId: r for r in FolderLanding(spark, landing_root)
-            .batch("circuits", "2021-03-21").collect()}
-    assert rows[1].location == "Montréal" and rows[1].lat == -37.8497
-    assert rows[2].alt is None and rows[2].name == "Sakhir Track"
-    assert rows[1].file_date == "2021-03-21"
+            .batch("circuits", "2031-02-02").collect()}
+    assert rows[1].location == "Pérouville" and rows[1].lat == -12.5
+    assert rows[2].alt is None and rows[2].name == "Fjord Ring"
+    assert rows[1].file_date == "2031-02-02"
 
 
 def test_json_lines_permissive(spark, landing_root):
     rows = {r.resultId: r for r in FolderLanding(spark, landing_root)
-            .batch("results", "2021-03-28").collect()}
-    assert rows[1].positionText == "1" and rows[1].fastestLapSpeed == "203.0"
+            .batch("results", "2031-02-09").collect()}
+    assert rows[1].positionText == "1" and rows[1].fastestLapSpeed == "150.0"
     assert rows[2].position is None and rows[2].milliseconds is None
     assert rows[2].time == SENTINEL and rows[2].positionText == "R"
     assert rows[1].points == 25.0
@@ -92,14 +93,14 @@ def test_json_lines_permissive(spark, landing_root):
 
 def test_multiline_arrays_and_headerless_splits(spark, landing_root):
     landing = FolderLanding(spark, landing_root)
-    stops = sorted(landing.batch("pit_stops", "2021-03-28").collect(), key=lambda r: r.driverId)
+    stops = sorted(landing.batch("pit_stops", "2031-02-09").collect(), key=lambda r: r.driverId)
     assert [s.stop for s in stops] == ["1", "2"]
-    assert stops[1].duration == "1:02.338"
+    assert stops[1].duration == "1:10.250"
     laps = landing.read("lap_times").collect()
     assert {(r.driverId, r.time, r.file_date) for r in laps} == {
-        (5, "1:37.284", "2021-03-28"), (6, "1:38.001", "2021-03-28")}
+        (5, "2:22.222", "2031-02-09"), (6, "2:23.333", "2031-02-09")}
     q = {r.qualifyId: r for r in landing.read("qualifying").collect()}
-    assert q[101].q1 == "" and q[101].q2 == SENTINEL and q[100].q3 == "1:29.5"
+    assert q[101].q1 == "" and q[101].q2 == SENTINEL and q[100].q3 == "2:20.1"
 
 
 def test_folder_landing_loads_through_every_batch(spark, landing_root):
@@ -108,7 +109,7 @@ def test_folder_landing_loads_through_every_batch(spark, landing_root):
 
     landing = FolderLanding(spark, landing_root)
     lake = new_lake(spark)
-    assert batches.backfill(lake, landing, "files") == ["2021-03-21", "2021-03-28"]
+    assert batches.backfill(lake, landing, "files") == ["2031-02-02", "2031-02-09"]
     counts = {r.table_name: r.row_count for r in batches.table_counts(lake).collect()}
     assert counts["silver.circuits"] == 2
     assert counts["silver.results"] == 2
@@ -118,7 +119,7 @@ def test_folder_landing_loads_through_every_batch(spark, landing_root):
     # No races, drivers or constructors landed, so every result is an orphan.
     assert counts["gold.race_results"] == 0
     circuits = {r.circuit_id: r for r in lake.view("silver.circuits").collect()}
-    assert circuits[2].altitude is None and circuits[1].location == "Montréal"
-    assert circuits[1].file_date == "2021-03-21" and circuits[1].data_source == "files"
+    assert circuits[2].altitude is None and circuits[1].location == "Pérouville"
+    assert circuits[1].file_date == "2031-02-02" and circuits[1].data_source == "files"
     stops = {r.driver_id: r.stop for r in lake.view("silver.pit_stops").collect()}
     assert stops == {5: "1", 6: "2"}
