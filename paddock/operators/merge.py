@@ -31,12 +31,12 @@ def upsert_rows(
     With ``newer`` set, a source row replaces a target row only when its
     ``newer`` value is at least the target's, so a late file can never undo
     a newer batch. One full outer join on the key decides every row, so the
-    target partitions are read and shuffled once.
+    target partitions are read and shuffled once. NULL keys match each other.
     """
-    keys = list(keys)
     cols = target.columns
-    t = target.select(*keys, F.struct(*cols).alias("__t"))
-    s = source.select(*keys, F.struct(*[F.col(c) for c in cols]).alias("__s"))
+    t = target.select(F.struct(*cols).alias("__t"))
+    s = source.select(F.struct(*[F.col(c) for c in cols]).alias("__s"))
+    same = [F.col(f"__t.{k}").eqNullSafe(F.col(f"__s.{k}")) for k in keys]
     take_source = F.col("__s").isNotNull()
     if newer is not None:
         take_source = take_source & (
@@ -45,7 +45,7 @@ def upsert_rows(
             | F.col(f"__t.{newer}").isNull()
         )
     row = F.when(take_source, F.col("__s")).otherwise(F.col("__t"))
-    return t.join(s, keys, "full_outer").select(row.alias("__row")).select("__row.*")
+    return t.join(s, same, "full_outer").select(row.alias("__row")).select("__row.*")
 
 
 def upsert_columns(

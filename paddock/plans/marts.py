@@ -133,7 +133,14 @@ def calculated_full(landing: Landing, date: str, data_source: str, instant) -> D
 # ---------------------------------------------------------------- as-of forms
 
 
-def result_versions(landing: Landing, date: str, data_source: str, instant) -> DataFrame:
+#: Result columns that the race results mart and the calculated results use.
+MART_COLUMNS = ("race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points",
+                "position")
+SCORE_COLUMNS = ("race_id", "driver_id", "constructor_id", "position", "points")
+
+
+def result_versions(landing: Landing, date: str, data_source: str, instant,
+                    columns: tuple[str, ...]) -> DataFrame:
     """Every merged result row up to ``date`` with the batch that supersedes it.
 
     One row per batch and result id (after the lowest-id rule), in silver
@@ -141,14 +148,15 @@ def result_versions(landing: Landing, date: str, data_source: str, instant) -> D
     id (NULL while it is current). A row is current at batch ``d`` exactly
     when ``file_date <= d < next_date``.
 
-    The marts read these rows several times, so they are checkpointed once
-    to the shared checkpoint folder instead of re-scanning the feed per use.
+    The marts read these rows several times, so the ``columns`` they use are
+    checkpointed once to the shared folder instead of re-scanning the feed.
     """
     rows = lowest_result_per_driver(landing.read_upto(RESULTS, date))
     silver = to_silver(rows, RESULTS, data_source, instant)
     w = Window.partitionBy("result_id").orderBy("file_date")
     checkpoint_root(landing.spark)
-    return silver.withColumn("next_date", F.lead("file_date").over(w)).checkpoint(eager=True)
+    versions = silver.withColumn("next_date", F.lead("file_date").over(w))
+    return versions.select(*columns, "file_date", "next_date").checkpoint(eager=True)
 
 
 def _calendar(landing: Landing, date: str) -> DataFrame:
@@ -210,7 +218,7 @@ def race_results_as_of(landing: Landing, date: str, data_source: str, instant) -
     its current results at the last batch that delivered it, joined to the
     snapshots current at that batch.
     """
-    v = result_versions(landing, date, data_source, instant)
+    v = result_versions(landing, date, data_source, instant, MART_COLUMNS)
     last = v.groupBy("race_id").agg(F.max("file_date").alias("touch_date"))
     cur = v.join(last, "race_id").where(
         F.col("next_date").isNull() | (F.col("next_date") > F.col("touch_date"))
@@ -238,7 +246,7 @@ def calculated_as_of(landing: Landing, date: str, data_source: str, instant) ->
     than one row. Every step is a join or an aggregate keyed by race and
     driver; the fan-out per race is bounded by the batches delivering it.
     """
-    v = result_versions(landing, date, data_source, instant)
+    v = result_versions(landing, date, data_source, instant, SCORE_COLUMNS)
     key = ["race_id", "driver_id"]
     touches = v.select("race_id", F.col("file_date").alias("d")).distinct()
     pairs = v.select(*key).distinct().join(touches, "race_id")

@@ -2,7 +2,9 @@
 
 Every function takes a Spark session and the folder holding the eight
 landing tables (``<dir>/<feed>.parquet``) and returns a DataFrame. Defaults:
-the batch date is the latest landed one, the season is 2020.
+the batch date is the latest landed one, the season is 2020. The dominance,
+race and season reports also take a ``Lake`` in place of the folder and then
+read only its stored gold tables.
 
 Jobs that maintain stored tables work in a fresh lake under the shared
 checkpoint folder. To run the incremental job of batch D on realistic state,
@@ -352,83 +354,95 @@ def race_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.race_pace(laps, stops)
 
 
-def dominant_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _calculated(spark: SparkSession, source: str | Lake) -> DataFrame:
+    """Calculated results: the stored table of a lake, or derived from a landing folder."""
+    if isinstance(source, Lake):
+        return source.view("gold.calculated_race_results")
+    return Run(spark, source).calculated()
+
+
+def _race_results(spark: SparkSession, source: str | Lake) -> DataFrame:
+    """The race results mart, stored or derived likewise."""
+    return source.view("gold.race_results") if isinstance(source, Lake) else Run(spark, source).race_results()
+
+
+def dominant_drivers(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """All-time dominant drivers: at least 50 top-ten finishes, best average first."""
-    return dom.dominant(Run(spark, sf_dir).calculated(), dom.DRIVER, dom.MIN_DRIVER_FINISHES)
+    return dom.dominant(_calculated(spark, sf_dir), dom.DRIVER, dom.MIN_DRIVER_FINISHES)
 
 
-def dominant_drivers_late_era(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_drivers_late_era(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """Dominant drivers of 2011-2020."""
-    return dom.dominant(Run(spark, sf_dir).calculated(), dom.DRIVER, dom.MIN_DRIVER_FINISHES,
+    return dom.dominant(_calculated(spark, sf_dir), dom.DRIVER, dom.MIN_DRIVER_FINISHES,
                         dom.LATE_ERA)
 
 
-def dominant_drivers_early_era(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_drivers_early_era(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """Dominant drivers of 2001-2010."""
-    return dom.dominant(Run(spark, sf_dir).calculated(), dom.DRIVER, dom.MIN_DRIVER_FINISHES,
+    return dom.dominant(_calculated(spark, sf_dir), dom.DRIVER, dom.MIN_DRIVER_FINISHES,
                         dom.EARLY_DRIVER_ERA)
 
 
-def dominant_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_teams(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """All-time dominant teams: at least 100 top-ten finishes (every car counts)."""
-    return dom.dominant(Run(spark, sf_dir).calculated(), dom.TEAM, dom.MIN_TEAM_FINISHES)
+    return dom.dominant(_calculated(spark, sf_dir), dom.TEAM, dom.MIN_TEAM_FINISHES)
 
 
-def dominant_teams_late_era(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_teams_late_era(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """Dominant teams of 2011-2020."""
-    return dom.dominant(Run(spark, sf_dir).calculated(), dom.TEAM, dom.MIN_TEAM_FINISHES,
+    return dom.dominant(_calculated(spark, sf_dir), dom.TEAM, dom.MIN_TEAM_FINISHES,
                         dom.LATE_ERA)
 
 
-def dominant_teams_early_era(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_teams_early_era(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """Dominant teams of 2001-2011 (this era overlaps the late one by a year)."""
-    return dom.dominant(Run(spark, sf_dir).calculated(), dom.TEAM, dom.MIN_TEAM_FINISHES,
+    return dom.dominant(_calculated(spark, sf_dir), dom.TEAM, dom.MIN_TEAM_FINISHES,
                         dom.EARLY_TEAM_ERA)
 
 
-def ranked_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ranked_drivers(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """All-time dominant drivers with their rank, registered as a named view."""
-    df = dom.ranked(Run(spark, sf_dir).calculated(), dom.DRIVER, dom.MIN_DRIVER_FINISHES,
+    df = dom.ranked(_calculated(spark, sf_dir), dom.DRIVER, dom.MIN_DRIVER_FINISHES,
                     "driver_rank")
     df.createOrReplaceTempView("ranked_drivers")
     return spark.table("ranked_drivers")
 
 
-def ranked_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ranked_teams(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """All-time dominant teams with their rank, registered as a named view."""
-    df = dom.ranked(Run(spark, sf_dir).calculated(), dom.TEAM, dom.MIN_TEAM_FINISHES,
+    df = dom.ranked(_calculated(spark, sf_dir), dom.TEAM, dom.MIN_TEAM_FINISHES,
                     "team_rank")
     df.createOrReplaceTempView("ranked_teams")
     return spark.table("ranked_teams")
 
 
 def _stored_stats(spark, sf_dir, entity, min_count, top, rank_col, table):
-    lake = new_lake(spark)
-    stats = dom.yearly_stats(Run(spark, sf_dir).calculated(), entity, min_count, top, rank_col)
+    lake = sf_dir if isinstance(sf_dir, Lake) else new_lake(spark)
+    stats = dom.yearly_stats(_calculated(spark, sf_dir), entity, min_count, top, rank_col)
     overwrite_table(lake, table, stats)
     catalog.register(lake)
     return spark.table(table).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
-def dominant_driver_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_driver_stats(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """Yearly figures of the top 10 dominant drivers, stored for the dashboard."""
     return _stored_stats(spark, sf_dir, dom.DRIVER, dom.MIN_DRIVER_FINISHES, dom.TOP_DRIVERS,
                          "driver_rank", "gold.dominant_driver_stats")
 
 
-def dominant_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dominant_team_stats(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """Yearly figures of the top 5 dominant teams, stored for the dashboard."""
     return _stored_stats(spark, sf_dir, dom.TEAM, dom.MIN_TEAM_FINISHES, dom.TOP_TEAMS,
                          "team_rank", "gold.dominant_team_stats")
 
 
-def race_classification(spark: SparkSession, sf_dir: str, year: int = SEASON,
+def race_classification(spark: SparkSession, sf_dir: str | Lake, year: int = SEASON,
                         race_name: str | None = None) -> DataFrame:
     """One named race of a season from the mart, highest points first.
 
     Without a name, the season's last race (latest date) is shown.
     """
-    mart = Run(spark, sf_dir).race_results()
+    mart = _race_results(spark, sf_dir)
     if race_name is None:
         last = (mart.where(F.col("race_year") == year)
                 .orderBy(F.col("race_date").desc_nulls_last(), F.col("race_id").desc())
@@ -438,19 +452,19 @@ def race_classification(spark: SparkSession, sf_dir: str, year: int = SEASON,
             .orderBy(F.col("points").desc_nulls_last()))
 
 
-def season_race_results(spark: SparkSession, sf_dir: str, year: int = SEASON) -> DataFrame:
+def season_race_results(spark: SparkSession, sf_dir: str | Lake, year: int = SEASON) -> DataFrame:
     """Every race result row of one season from the mart."""
-    return Run(spark, sf_dir).race_results().where(F.col("race_year") == year)
+    return _race_results(spark, sf_dir).where(F.col("race_year") == year)
 
 
-def season_driver_standings(spark: SparkSession, sf_dir: str, year: int = SEASON) -> DataFrame:
+def season_driver_standings(spark: SparkSession, sf_dir: str | Lake, year: int = SEASON) -> DataFrame:
     """Driver standings of one season, best rank first."""
-    st = driver_standings(Run(spark, sf_dir).race_results())
+    st = driver_standings(_race_results(spark, sf_dir))
     return st.where(F.col("race_year") == year).orderBy("rank")
 
 
-def season_constructor_standings(spark: SparkSession, sf_dir: str,
+def season_constructor_standings(spark: SparkSession, sf_dir: str | Lake,
                                  year: int = SEASON) -> DataFrame:
     """Constructor standings of one season, best rank first."""
-    st = constructor_standings(Run(spark, sf_dir).race_results())
+    st = constructor_standings(_race_results(spark, sf_dir))
     return st.where(F.col("race_year") == year).orderBy("rank")

@@ -50,9 +50,12 @@ def test_reports_have_no_cartesian_or_python(spark, job):
     assert "ReadSchema" in plan
 
 
-def test_reports_prune_columns(spark):
-    plan = plan_of(q.dominant_drivers(spark, data_dir("sf0.01")))
-    # The results scans never read the text columns the report does not use.
-    for line in plan.splitlines():
-        if "results.parquet" in line or "FileScan" in line and "resultId" in line:
-            assert "fastestLapTime" not in line and "positionText" not in line
+def test_reports_on_a_lake_scan_only_the_stored_mart(spark):
+    run = q.Run(spark, data_dir("sf0.01"))
+    lake = new_lake(spark)
+    rebuild.rebuild(lake, run.landing, run.date, "test", run.instant, ["gold.calculated_race_results"])
+    report = q.dominant_drivers(spark, lake)
+    scans = [line for line in plan_of(report).splitlines() if "FileScan" in line]
+    assert scans and all("ReadSchema: struct<driver_name:string,calculated_points:int>" in s for s in scans)
+    derived = q.dominant_drivers(spark, data_dir("sf0.01"))
+    assert report.collect() == derived.collect()
