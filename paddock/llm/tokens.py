@@ -34,6 +34,9 @@ class Encoder:
         self.gap = gap[0] if len(gap) == 1 else None
         self.wordwise = self.gap is not None and ids("Ab, c\n\n d.") == [
             i for w in ("ab", ",", "c", "d", ".") for i in ids(w)]
+        # Ids of pieces that end a word.
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -45,17 +48,27 @@ class Encoder:
                                                  add_special_tokens=False)
         return np.array(found[0].ids, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        parts, lengths = [self.ids], []
-        for at in range(0, len(words), 5_000):
-            some = words[at:at + 5_000]
-            ids = self._whole((b" " + _GAP + b" ").join(some) + b" " + _GAP)
-            gaps = np.flatnonzero(ids == self.gap)
-            lengths.append(np.diff(np.r_[-1, gaps]) - 1)
-            parts.append(ids[ids != self.gap])
-        self.code.update(zip(words, range(len(self.code), len(self.code) + len(words))))
-        self.ids = np.concatenate(parts)
-        self.lengths = np.concatenate([self.lengths, *lengths])
+    def _joined(self, words: list[bytes], plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, encoded as one text, and how many each has.
+
+        Words of letters only have one last piece each; between others stands
+        a gap.
+        """
+        if plain:
+            ids = self._whole(b" ".join(words))
+            ends = np.flatnonzero(self.last[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(np.r_[-1, ends])
+        ids = self._whole((b" " + _GAP + b" ").join(words) + b" " + _GAP)
+        return ids[ids != self.gap], np.diff(np.r_[-1, np.flatnonzero(ids == self.gap)]) - 1
+
+    def _learn(self, words: set[bytes]) -> None:
+        plain = [w for w in words if w.isalpha() or w.decode("utf-8", "replace").lower().isalpha()]
+        for some, letters in ((plain, True), (list(words.difference(plain)), False)):
+            found = [self._joined(some[at:at + 5_000], letters) for at in range(0, len(some), 5_000)]
+            self.code.update(zip(some, range(len(self.code), len(self.code) + len(some))))
+            self.ids = np.concatenate([self.ids, *[ids for ids, _ in found]])
+            self.lengths = np.concatenate([self.lengths, *[lengths for _, lengths in found]])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -65,7 +78,7 @@ class Encoder:
             self._forget()
         new = set().union(*(s for s in split if s)) - self.code.keys()
         if new:
-            self._learn(sorted(new))
+            self._learn(new)
         found = []
         for text, words in zip(texts, split):
             if words is None:
