@@ -64,7 +64,7 @@ def pack(docs: DataFrame, length: int = 2048, tokenizer: str | None = None,
     spark = docs.sparkSession
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     stored = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
-    encode(docs, tokenizer, end).write.option("compression", "zstd").parquet(stored)
+    encode(docs, tokenizer, end).write.parquet(stored)
     encoded = spark.read.parquet(stored)
     totals = (encoded.groupBy("part").agg(F.max(F.col("before") + F.octet_length("ids") / 4)
                                           .cast("long").alias("n")).orderBy("part").collect())
