@@ -7,6 +7,7 @@ touch. A batch that lacks a feed is no work for that feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -51,7 +52,7 @@ def batch_key_report(landing: Landing, date: str, feeds=FACT_FEEDS) -> DataFrame
 
 
 def validate_batch(landing: Landing, date: str, feeds=FACT_FEEDS) -> None:
-    """Stop the batch before any write when a fact feed has a bad merge key."""
+    """Stop the batch before any write when keys of a fact feed conflict."""
     rep = batch_key_report(landing, date, feeds)
     if rep is not None:
         assert_valid(rep)
@@ -62,6 +63,34 @@ def silver_batch(lake: Lake, raw: DataFrame, feed: Feed, data_source: str, insta
     return lake.with_bucket(to_silver(prepare_batch(raw, feed), feed, data_source, instant))
 
 
+def _stored_partitions(lake: Lake, feed: Feed, batch: DataFrame) -> list:
+    """Partitions in which rows of ``batch`` are stored now (only keys are read)."""
+    ids = batch.select(*[F.col(k).alias(f"__{k}") for k in feed.keys])
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in feed.keys]
+    return touched_values(lake.read(f"silver.{feed.name}").join(ids, same, "left_semi"), BUCKET)
+
+
+def merge_facts(lake: Lake, feed: Feed, batch: DataFrame,
+                settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Upsert silver rows, one per key, into the partitions they touch.
+
+    A row whose key lacks the race may have moved to another one, so the
+    partition that it leaves is rewritten too. ``settle`` may remove merged
+    rows that others rule out. A first load writes the batch as it is.
+    """
+    table = f"silver.{feed.name}"
+    if not lake.exists(table):
+        replace_partitions(lake, table, batch, [])
+        return
+    touched = touched_values(batch, BUCKET)
+    left = [] if "race_id" in feed.keys else [
+        b for b in _stored_partitions(lake, feed, batch) if b not in touched]
+    target = lake.read(table).where(in_values(BUCKET, touched + left))
+    merged = upsert_rows(target, batch, feed.keys, newer="file_date")
+    replace_partitions(lake, table, settle(merged) if settle else merged, touched + left,
+                       may_empty=bool(left))
+
+
 def ingest_feed(
     lake: Lake, landing: Landing, feed: Feed | str, date: str, data_source: str,
     instant=None, validate: bool = True,
@@ -88,10 +117,7 @@ def ingest_feed(
     batch = silver_batch(lake, raw, feed, data_source, instant).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = touched_values(batch, BUCKET)
-        target = lake.read(table).where(in_values(BUCKET, touched))
-        merged = upsert_rows(target, batch, feed.keys, newer="file_date")
-        replace_partitions(lake, table, merged, touched, may_empty=False)
+        merge_facts(lake, feed, batch)
         if feed.name == RESULTS.name:
             write_batch_races(lake, batch, date)
     finally:
@@ -132,6 +158,12 @@ def batch_rows_renamed(lake: Lake, landing: Landing, date: str, data_source: str
     return silver_batch(lake, raw, RESULTS, data_source, instant)
 
 
+def _without_races(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """``rows`` of the races that ``batch`` doesn't deliver; a NULL race counts as one race."""
+    races = batch.select(F.col("race_id").alias("__race")).distinct()
+    return rows.join(races, F.col("race_id").eqNullSafe(F.col("__race")), "left_anti")
+
+
 def overwrite_race_partitions(
     lake: Lake, landing: Landing, date: str, data_source: str, instant=None
 ) -> bool:
@@ -153,7 +185,7 @@ def overwrite_race_partitions(
         touched = touched_values(batch, BUCKET)
         table = "silver.results"
         target = lake.read(table).where(in_values(BUCKET, touched))
-        kept = target.join(batch.select("race_id").distinct(), "race_id", "left_anti")
+        kept = _without_races(target, batch)
         replace_partitions(lake, table, kept.unionByName(batch.select(*target.columns)),
                            touched, may_empty=False)
     finally:
@@ -181,7 +213,7 @@ def drop_races_then_append(
     staged = lake.spark.read.schema(lake.schema(table)).parquet(stage)
     touched = touched_values(staged, BUCKET)
     target = lake.read(table).where(in_values(BUCKET, touched))
-    kept = target.join(staged.select("race_id").distinct(), "race_id", "left_anti")
+    kept = _without_races(target, staged)
     replace_partitions(lake, table, kept, touched)
     append_partitions(lake, table, staged)
     lake.remove_staging(stage)

@@ -24,6 +24,8 @@ from paddock.sources.landing import hadoop_fs, path_exists
 
 BUCKET = "race_bucket"
 DEFAULT_BUCKET_WIDTH = 100
+#: Storage-only column of merged marts: the batch that wrote the row last.
+WRITTEN_BY = "written_by_batch"
 #: Control table with a row for each reset of the lake.
 RESETS = "resets"
 
@@ -44,7 +46,7 @@ GOLD_SCHEMAS = {
     "calculated_race_results": (
         "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
         "position INT, points INT, calculated_points INT, created_date TIMESTAMP, "
-        "updated_date TIMESTAMP"
+        f"updated_date TIMESTAMP, {WRITTEN_BY} STRING"
     ),
     "calculated_race_results_full": (
         "race_year INT, team_name STRING, driver_name STRING, position INT, points FLOAT, "
@@ -131,7 +133,7 @@ class Lake:
         return self._schemas[table]
 
     def business_columns(self, table: str) -> list[str]:
-        return [f.name for f in self.schema(table).fields if f.name != BUCKET]
+        return [f.name for f in self.schema(table).fields if f.name not in (BUCKET, WRITTEN_BY)]
 
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
@@ -155,7 +157,7 @@ class Lake:
         writer.parquet(self.path(table))
 
     def view(self, table: str) -> DataFrame:
-        """The stored table without its storage-only partition column."""
+        """The stored table without its storage-only columns."""
         return self.read(table).select(*self.business_columns(table))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:

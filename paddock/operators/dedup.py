@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 _RN = "__rn"
 
 
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a whole row; it skips NULLs, so where they stand is hashed as well."""
+    return F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())])
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the first under ``order`` (ties: any copy)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+    """One row per ``keys``: the first under ``order``; NULL keys count as equal.
+
+    Ties go by the row's hash, so that every run keeps the same row.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order, row_hash(df))
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 

@@ -1,8 +1,8 @@
 """Merge-key checks run on a batch before anything is written.
 
-A NULL key never matches in an equi-join, so it would be inserted again on
-every replay; two different rows under one key would make the result of a
-merge depend on row order. Both stop the batch.
+Two different rows under one key would make the result of a merge depend on
+row order, so they stop the batch. Rows with a NULL in their key are reported
+and loaded: merges let NULL match NULL, so a replay adds none.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.dedup import row_hash
+
 
 class MergeKeyError(ValueError):
-    """A batch holds NULL or conflicting duplicate merge keys."""
+    """A batch holds different rows under one merge key."""
 
 
 def any_null(keys: Sequence[str]):
@@ -32,12 +34,11 @@ def key_report(
     A key conflicts when two of its rows differ in some column: the minimum
     and maximum of a 64-bit hash of the whole row differ. That is a
     fixed-width partial aggregate, so no group is ever collected and a hot
-    key costs no more than any other. The hash skips NULLs, so which
-    columns are NULL is hashed as well. (Two different rows with equal hashes
+    key costs no more than any other. (Two different rows with equal hashes
     would hide a conflict; for a given pair that is next to impossible.)
     """
     keys = list(keys)
-    whole = F.xxhash64(*[x for c in checked.columns for x in (F.col(c), F.col(c).isNull())])
+    whole = row_hash(checked)
     if checked is rows:
         counts = rows.groupBy("file_date").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(any_null(keys)).alias("null_keys"))
@@ -66,11 +67,11 @@ def key_report(
 
 
 def assert_valid(report: DataFrame) -> None:
-    """Raise ``MergeKeyError`` when any reported batch has a bad key."""
-    bad = report.where((F.col("null_keys") > 0) | (F.col("conflicting_keys") > 0)).collect()
+    """Raise ``MergeKeyError`` when any reported batch has conflicting keys."""
+    bad = report.where(F.col("conflicting_keys") > 0).collect()
     if bad:
         detail = ", ".join(
-            f"{r.feed} {r.file_date}: {r.null_keys} NULL, {r.conflicting_keys} conflicting"
+            f"{r.feed} {r.file_date}: {r.conflicting_keys} conflicting, {r.null_keys} NULL"
             for r in bad
         )
         raise MergeKeyError(f"merge keys rejected before writing ({detail})")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score
+from paddock.lake import WRITTEN_BY
 from paddock.operators.dedup import lowest_result_per_driver
 from paddock.plans.silver import silver_as_of, to_silver
 from paddock.sources.feeds import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS
@@ -290,6 +291,7 @@ def calculated_as_of(landing: Landing, date: str, data_source: str, instant) ->
         F.min_by(first, "file_date").alias("f"),
         F.max_by(last, "file_date").alias("l"),
         F.count(F.lit(1)).alias("n"),
+        F.max("file_date").alias(WRITTEN_BY),
     )
     ts = F.lit(instant).cast("timestamp")
     return agg.select(
@@ -299,6 +301,7 @@ def calculated_as_of(landing: Landing, date: str, data_source: str, instant) ->
         F.col("l.calculated_points").alias("calculated_points"),
         ts.alias("created_date"),
         F.when(F.col("n") > 1, ts).alias("updated_date"),
+        WRITTEN_BY,
     )
 
 

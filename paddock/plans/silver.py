@@ -38,7 +38,7 @@ def prepare_batch(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     if feed.name == RESULTS.name:
         raw = lowest_result_per_driver(raw)
-    return first_per_group(raw, ["file_date", *feed.raw_keys], [F.col("file_date")])
+    return first_per_group(raw, ["file_date", *feed.merged_on], [])
 
 
 def current_raw(landing: Landing, feed: Feed | str, date: str) -> DataFrame:
@@ -51,8 +51,8 @@ def current_raw(landing: Landing, feed: Feed | str, date: str) -> DataFrame:
         return landing.batch(feed, snap)
     rows = landing.read_upto(feed, date)
     if feed.name == RESULTS.name:
-        return latest_per_key(lowest_result_per_driver(rows), ["resultId"])
-    return latest_per_key(rows, list(feed.raw_keys))
+        rows = lowest_result_per_driver(rows)
+    return latest_per_key(rows, feed.merged_on)
 
 
 def silver_as_of(

@@ -61,6 +61,16 @@ class Feed:
             cols.append(_derive(self.name, src).alias(dst))
         return cols
 
+    @property
+    def merged_on(self) -> list[str]:
+        """Raw names of the columns that identify a silver row.
+
+        Results are checked by id and race, but a correction may move one to
+        another race, so they are merged by id alone.
+        """
+        raw = {dst: src for src, dst in self.silver}
+        return [raw[k] for k in self.keys]
+
     @property
     def silver_names(self) -> list[str]:
         return [dst for _, dst in self.silver] + list(LINEAGE)
@@ -193,7 +203,7 @@ RESULTS = Feed(
         ("fastestLapSpeed", "fastest_lap_speed"),
     ),
     raw_keys=("resultId", "raceId"),
-    keys=("result_id", "race_id"),
+    keys=("result_id",),
 )
 
 PIT_STOPS = Feed(

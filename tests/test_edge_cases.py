@@ -142,7 +142,7 @@ def test_bad_key_stops_batch_before_any_write(spark, landing_dir, lake):
     for feed, rows in ROWS.items():
         extra = []
         if feed == "lap_times":
-            extra = [(3, None, 2, 1, "1:31.500", 91500, D3)]
+            extra = [(3, 1, 2, 1, "1:31.500", 91500, D3), (3, 1, 2, 1, "1:31.600", 91600, D3)]
         if feed == "results":
             extra = [result(11, 3, 1, 1, 2, 18.0, D3)]
         spark.createDataFrame(rows + extra, typed_schema(FEEDS[feed])).coalesce(1) \
