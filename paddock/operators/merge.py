@@ -56,12 +56,16 @@ def upsert_columns(
     updated_col: str,
     created_col: str,
     instant,
-    batch_col: str,
+    batch_col: str | None = None,
 ) -> DataFrame:
     """Selective upsert: a match updates only ``update_cols`` and stamps
     ``updated_col``; an insert sets ``created_col`` and leaves ``updated_col``
-    NULL; target rows without a match stay as they are. ``batch_col`` names the
-    batch that wrote a row last: the same batch once more stamps nothing."""
+    NULL; target rows without a match stay as they are. With ``batch_col`` set,
+    which names the batch that wrote a row last, the same batch once more stamps
+    nothing."""
+    again = F.lit(False)
+    if batch_col:
+        again = F.col(batch_col).eqNullSafe(F.col(f"__s_{batch_col}"))
     keys = list(keys)
     t = target.withColumn("__in_t", F.lit(True))
     s = source.select(*[F.col(c).alias(f"__s_{c}") for c in source.columns]).withColumn(
@@ -76,9 +80,7 @@ def upsert_columns(
             out.append(F.coalesce(F.col(c), F.col(f"__s_{c}")).alias(c))
         elif c == updated_col:
             out.append(
-                F.when(F.col("__in_t") & F.col("__in_s")
-                       & ~F.col(batch_col).eqNullSafe(F.col(f"__s_{batch_col}")), ts)
-                .otherwise(F.col(c)).alias(c)
+                F.when(F.col("__in_t") & F.col("__in_s") & ~again, ts).otherwise(F.col(c)).alias(c)
             )
         elif c == created_col:
             out.append(F.when(F.col("__in_t"), F.col(c)).otherwise(ts).alias(c))
