@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +22,21 @@ from paddock.llm.shared import cut_lineage, slices, texts_of
 #: Labelled documents to learn from; of more, those with the least id hashes are taken.
 SAMPLE_ROWS = 20_000
 #: Words a model may use.
-VOCABULARY = 200
+VOCABULARY = 1000
 FOLDS = 3
-#: A word counts as a sign of a category from so many standard errors in every fold.
-LEAST_Z = 2.5
+#: A word counts as a sign of a category from so many standard errors; of many
+#: thousand words hardly one gets there by chance.
+LEAST_Z = 4.5
+#: Different texts that must bear a sign out.
+LEAST_TEXTS = 3
+#: Least hashes by which near copies are told, how many of them make a key, and
+#: the share that two near copies have in common.
+HASHES = 64
+KEY = 4
+ALIKE = 0.6
 RIDGE = 1.0
 
+_ODD = np.random.default_rng(1).integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _ASCII = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32
                for c in range(256))
 
@@ -90,7 +100,7 @@ def _best_cut(p: np.ndarray, y: np.ndarray) -> float:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int) -> DataFrame:
-    """(row, fold, words, categories...) of at most ``rows`` labelled documents."""
+    """(row, categories..., words, their least hashes) of at most ``rows`` labelled documents."""
     known = labels.select(F.col("doc_id").alias("row"),
                           *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
     known = known.dropDuplicates(["row"]).orderBy(F.xxhash64("row"), "row").limit(rows)
@@ -101,37 +111,64 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows:
                 found = [sorted(words_of(t)) for t in texts_of(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in ("row", *categories)),
-                     pa.array(found, pa.list_(pa.binary()))], ["row", *categories, "words"])
+                     pa.array(found, pa.list_(pa.binary())),
+                     pa.array([least_hashes(w).tobytes() for w in found], pa.binary())],
+                    ["row", *categories, "words", "least"])
 
-    texts = docs.select(F.col("doc_id").alias("row"), "text").join(F.broadcast(known), "row")
     kinds = ", ".join(f"`{c}` int" for c in categories)
-    read = texts.mapInArrow(run, f"row long, {kinds}, words array<binary>")
-    # Near copies mostly share the least hash of their words, and so their fold.
-    least = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-    return cut_lineage(read.withColumn("fold", F.pmod(F.coalesce(least, F.lit(0)), F.lit(FOLDS))))
+    texts = docs.select(F.col("doc_id").alias("row"), "text").join(F.broadcast(known), "row")
+    return cut_lineage(texts.mapInArrow(run, f"row long, {kinds}, words array<binary>, least binary"))
+
+
+def least_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """The least of the words' hashes under each of ``HASHES`` hash functions.
+
+    Two texts agree in about as large a share of them as of their words.
+    """
+    found = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    least = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(found), 10_000):
+        mixed = (found[at:at + 10_000, None] * _ODD) >> np.uint64(32)
+        least = np.minimum(least, mixed.min(axis=0).astype(np.uint32))
+    return least
+
+
+def near_copies(least: np.ndarray) -> np.ndarray:
+    """For each row of ``least_hashes`` the number of its group of near copies.
+
+    Rows that share a key are compared with the first of them.
+    """
+    group = np.arange(len(least))
+    for at in range(0, HASHES, KEY):
+        _, first, key = np.unique(least[:, at:at + KEY], axis=0, return_index=True, return_inverse=True)
+        other = first[key.ravel()]
+        for i in np.flatnonzero((other != np.arange(len(least)))
+                                & ((least == least[other]).mean(axis=1) >= ALIKE)).tolist():
+            a, b = i, int(other[i])
+            while group[a] != a:
+                group[a] = a = group[group[a]]
+            while group[b] != b:
+                group[b] = b = group[group[b]]
+            group[max(a, b)] = min(a, b)
+    while (group != group[group]).any():
+        group = group[group]
+    return group
 
 
 def _vocabulary(sample: DataFrame, category: str) -> list[bytes]:
-    """Words that go with the category in every fold, the surest first.
+    """Words that go with the category or its absence, the surest first.
 
-    A word that only a group of near copies holds lies in one fold, and is no
-    sign of anything.
+    A group of near copies counts once, so that a word which only they hold is
+    no sign of anything.
     """
-    rows = sample.groupBy("fold").agg(F.count("*").alias("n"), F.sum(category).alias("y")).collect()
-    base = {r["fold"]: r["y"] / r["n"] for r in rows}
-    seen = sample.select("fold", F.col(category).alias("y"), F.explode("words").alias("word"))
-    score = None
-    sums = []
-    for fold in range(FOLDS):
-        p = float(np.clip(base.get(fold, 0), 1e-6, 1 - 1e-6))
-        inside = F.when(F.col("fold") == fold, F.col("y") - F.lit(p))
-        sums += [F.coalesce(F.sum(inside), F.lit(0.0)).alias(f"s{fold}"),
-                 F.count(inside).alias(f"n{fold}")]
-        z = F.col(f"s{fold}") / F.sqrt((F.col(f"n{fold}") + 1) * p * (1 - p))
-        score = [z] if score is None else [*score, z]
-    sure = F.greatest(F.least(*score), -F.greatest(*score))
-    found = (seen.groupBy("word").agg(*sums).select("word", sure.alias("z"))
-             .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "word").limit(VOCABULARY))
+    y = F.avg(category).alias("y")
+    p = sample.groupBy("group").agg(y).agg(F.avg("y")).first()[0]
+    seen = sample.select("group", category, F.explode("words").alias("word")).groupBy("word", "group").agg(y)
+    z = (F.col("s") - F.col("n") * p) / F.sqrt((F.col("n") + 1) * p * (1 - p))
+    texts = F.when(F.col("z") > 0, F.col("s")).otherwise(F.col("n") - F.col("s"))
+    found = (seen.groupBy("word").agg(F.count("*").alias("n"), F.sum("y").alias("s"))
+             .withColumn("z", z).where((F.abs("z") >= LEAST_Z) & (texts >= LEAST_TEXTS))
+             .orderBy(F.desc(F.abs("z")), "word").limit(VOCABULARY))
     return [bytes(r["word"]) for r in found.collect()]
 
 
@@ -143,9 +180,14 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     labels of both kinds, a category's probability is 0 for every text.
     """
     sample = _sample(docs, labels, categories, sample_rows)
-    rows = sample.select("row", "fold", *categories).orderBy("row").toPandas()
+    rows = sample.select("row", "least", *categories).orderBy("row").toPandas()
     rows = rows.drop_duplicates("row", ignore_index=True)
-    fold, chain, before = rows["fold"].to_numpy(), [], np.empty((len(rows), 0))
+    group = near_copies(np.frombuffer(b"".join(rows.pop("least")), np.uint32).reshape(-1, HASHES))
+    groups = sample.sparkSession.createDataFrame(
+        list(zip(rows["row"].tolist(), group.tolist())), "row long, group long")
+    sample = sample.drop("least").join(F.broadcast(groups), "row")
+    # Near copies share a fold: none is predicted by a model that knows another.
+    fold, chain, before = np.unique(group, return_inverse=True)[1] % FOLDS, [], np.empty((len(rows), 0))
     for category in categories:
         y = rows[category].to_numpy().astype(float)
         if not 0 < y.sum() < len(y):

@@ -29,3 +29,13 @@ def test_toxic_words_are_learned_in_a_chain(spark, prose):
     assert toxicity.without(docs, chain, "toxic").count() == 401 - 50
     none = toxicity.train(docs, labels.limit(0), ["rude", "toxic"])
     assert toxicity.without(docs, none, "toxic").count() == 401
+
+
+def test_rare_toxic_words_count_and_those_of_copies_do_not(spark, prose):
+    rare = [f"grub{x}le" for x in "abcdefghijkl"]  # invented insults, each in five documents
+    text = lambda i: prose(i, 40) + (f" {rare[i // 50]}" if i % 50 < 5 else "")
+    rows = [(i, text(i), int(i % 50 < 5)) for i in range(600)]
+    rows += [(1000 + i, f"{prose(7000, 60)} harmless {prose(i, 3)}", 1) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    words = toxicity.train(docs, docs, ["toxic"])[0].words
+    assert {w.encode() for w in rare} <= words.keys() and b"harmless" not in words
