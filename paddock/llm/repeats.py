@@ -25,6 +25,8 @@ from paddock.llm.bwt import groups
 from paddock.llm.shared import parts_for, ranges, slices
 
 ANCHOR = 16
+#: Starts of a stretch, whose number is stored in two bytes; longer ones are divided.
+LONGEST = 65_535
 #: Text of one part: the unit in which documents meet what was found about them.
 PART_BYTES = 4 << 20
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)]
@@ -53,7 +55,7 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def anchors(text: np.ndarray, begins: np.ndarray, length: int):
     """(hash, document, start, run) of each stretch of strings with one anchor.
 
-    A stretch is ``run`` starts long; strings reach at most to the end of
+    A stretch is ``run`` starts long, at most ``LONGEST``; strings reach at most to the end of
     their document.
     """
     n = len(text)
@@ -74,6 +76,8 @@ def anchors(text: np.ndarray, begins: np.ndarray, length: int):
     new = np.r_[True, least[1:] != least[:-1]] if len(at) else np.empty(0, bool)
     new[(np.cumsum(starts) - starts)[starts > 0]] = True
     first = np.flatnonzero(new)
+    pieces = -(-np.diff(np.r_[first, len(at)]) // LONGEST)
+    first = np.repeat(first, pieces) + LONGEST * ranges(np.zeros(len(pieces), int), pieces)
     doc = np.searchsorted(begins, at[first], side="right") - 1
     return least[first], doc, at[first] - begins[doc], np.diff(np.r_[first, len(at)])
 

@@ -52,3 +52,9 @@ def test_odd_rows_keep_their_text(spark, prose):
     assert sorted(((r.doc_id or 0), bytes(r.kept).decode()) for r in got) == [
         (0, text), (1, text), (1, text), (2, ""), (3, "")]
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_periodic_passages_go_as_a_whole(spark, prose):
+    rows = [(1, "-" * 70_000), (2, "-" * 70_000 + prose(1, 20))]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == {1: "-" * 70_000, 2: prose(1, 20)}
