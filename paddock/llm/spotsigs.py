@@ -1,6 +1,8 @@
 """Document fingerprints from spot signatures.
 
 Wherever a common word stands, the next content words after it form a chain.
+Where none stands for long, as in tables, code and other languages, every word
+begins a chain.
 The set of a document's chains survives changes elsewhere in the text, so
 that likeness is the Jaccard overlap of two sets. Sets are only compared where
 their lengths allow the wanted likeness.
@@ -29,6 +31,8 @@ al como con del el es esta las lo los no para por se una y
 """.encode().split())
 #: Content words of a chain.
 CHAIN = 2
+#: After so many content words without a common one, each begins a chain itself.
+GAP = 16
 #: Text that one part of the neighbour search holds.
 PART_BYTES = 8 << 20
 
@@ -39,23 +43,28 @@ _ASCII = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 or 48
 def signatures(text: bytes, chain: int = CHAIN) -> np.ndarray:
     """Sorted distinct 32-bit hashes of the chains in a UTF-8 text.
 
-    The start of the text counts as an anchor too. A text of common words only
-    has the chain of all its words; one without words has none.
+    The start of the text counts as an anchor too, and so does every content
+    word before the first common one or ``GAP`` or more after the last. A text
+    of common words only has the chain of all its words; one without words has
+    none.
     """
     words = text.translate(_ASCII).split()
     content = [w for w in words if w not in ANCHORS]
     if not content:
         chains = {b" ".join(words)} if words else set()
     else:
-        chains, seen, last = {b" " + b" ".join(content[:chain])}, 0, b""
+        chains, seen, last, since = {b" " + b" ".join(content[:chain])}, 0, b"", GAP
         for word in words:
             if word in ANCHORS:
-                last = word
+                last, since = word, 0
             else:
                 if last:
                     chains.add(b" ".join([last, *content[seen:seen + chain]]))
                     last = b""
+                elif since >= GAP:
+                    chains.add(b" ".join(content[seen:seen + 1 + chain]))
                 seen += 1
+                since += 1
     digest = xxhash.xxh32_intdigest
     return np.unique(np.fromiter(map(digest, chains), np.uint32, len(chains)))
 

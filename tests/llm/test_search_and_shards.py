@@ -74,3 +74,10 @@ def test_fingerprints_tell_edits_from_other_texts(spark, prose):
     assert all(found[i].near_edited > found[i].near_next for i in range(9)) and len(found) == 10
     a, b = (signatures(t.encode()) for t in texts[:2])
     assert likeness(a, a) == 1 and likeness(a, b) == len(set(a) & set(b)) / len(set(a) | set(b))
+
+
+def test_fingerprints_cover_texts_without_common_words(prose):
+    words = prose(1, 90).split()
+    a, edited, other = (signatures(" ".join(w).encode()) for w in (
+        words, words[:60] + prose(2, 30).split(), words[:2] + prose(3, 88).split()))
+    assert likeness(a, edited) > 0.4 and likeness(a, other) < 0.1
