@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -82,16 +83,24 @@ class Vocabulary:
 
     def merge(self, word: str, parts: dict | None = None) -> list[str]:
         """Plain byte-pair merging: the best pair first, the leftmost of equals."""
-        row = list(word)
-        while len(row) > 1:
-            best = min(range(len(row) - 1), key=lambda i: self.rank.get(row[i] + row[i + 1], _never()))
-            joined = row[best] + row[best + 1]
-            if joined not in self.rank:
-                break
+        row, n = list(word), len(word)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        pairs = [(self.rank[p], i, p) for i, p in enumerate(map("".join, zip(row, row[1:]))) if p in self.rank]
+        heapify(pairs)
+        while pairs:
+            _, i, joined = heappop(pairs)
+            j = after[i]
+            if j == n or not row[i] or row[i] + row[j] != joined:
+                continue  # one of the two has been merged since
             if parts is not None and joined == word:
-                parts[word] = (row[best], row[best + 1])
-            row[best:best + 2] = [joined]
-        return row
+                parts[word] = (row[i], row[j])
+            row[i], row[j], after[i] = joined, "", after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n and (pair := row[left] + row[right]) in self.rank:
+                    heappush(pairs, (self.rank[pair], left, pair))
+        return [s for s in row if s]
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float, float]]:
         """Symbols at one end of a piece while it is merged: (symbol, made at, used up at)."""

@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -26,3 +27,11 @@ def test_round_trip_with_null_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert encode(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_runs_of_spaces_take_no_quadratic_time():
+    text, encoder = " " * 20_000 + "x", Encoder(MODEL)
+    begun = time.process_time()
+    ids = encoder.encode([text.encode()])[0].tolist()
+    assert time.process_time() - begun < 5
+    assert ids == SentencePieceProcessor(model_file=MODEL).encode(text)
