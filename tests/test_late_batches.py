@@ -18,9 +18,7 @@ from paddock.operators.merge import replace_partitions
 from paddock.sources.landing import TableLanding, typed_schema
 from paddock.sources.feeds import ALL_FEEDS, RESULTS
 from paddock.workspace import new_lake
-from test_backfill import same
-
-from conftest import data_dir
+from support import data_dir, same
 
 
 def landing_of(spark, folder: str, dates: list[str]) -> TableLanding:

@@ -12,7 +12,7 @@ from paddock.lake import STORED_TABLES, Lake
 from paddock.sources.feeds import FEEDS
 from paddock.sources.landing import TableLanding, typed_schema
 from paddock.streaming.feeds import run_stream
-from test_backfill import business, same
+from support import business, same
 from test_edge_cases import D1, D2, D3, ROWS, result
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from paddock import queries as q
 from paddock.jobs import ingest, rebuild
 from paddock.lake import BUCKET
