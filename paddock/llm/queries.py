@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (bitsliced, language, packing, pieces, repeats, sharding, simhash, spotsigs,
-                         toxicity, urls)
+from paddock.llm import (bitsliced, language, packing, pieces, repeats, secrets, sharding, simhash,
+                         spotsigs, toxicity, urls)
 from paddock.llm.shared import table
 
 #: Categories of the toxicity chain, in the order in which they are predicted.
@@ -101,3 +101,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language.predict(docs, language.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of all secrets in every document."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    strong = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(strong), 256).alias("base_sha256"), listed("secrets").alias("spans"))
