@@ -7,7 +7,6 @@ touch. A batch that lacks a feed is no work for that feed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -70,13 +69,12 @@ def _stored_partitions(lake: Lake, feed: Feed, batch: DataFrame) -> list:
     return touched_values(lake.read(f"silver.{feed.name}").join(ids, same, "left_semi"), BUCKET)
 
 
-def merge_facts(lake: Lake, feed: Feed, batch: DataFrame,
-                settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
+def merge_facts(lake: Lake, feed: Feed, batch: DataFrame) -> None:
     """Upsert silver rows, one per key, into the partitions they touch.
 
     A row whose key lacks the race may have moved to another one, so the
-    partition that it leaves is rewritten too. ``settle`` may remove merged
-    rows that others rule out. A first load writes the batch as it is.
+    partition that it leaves is rewritten too. A first load writes the batch
+    as it is.
     """
     table = f"silver.{feed.name}"
     if not lake.exists(table):
@@ -87,8 +85,7 @@ def merge_facts(lake: Lake, feed: Feed, batch: DataFrame,
         b for b in _stored_partitions(lake, feed, batch) if b not in touched]
     target = lake.read(table).where(in_values(BUCKET, touched + left))
     merged = upsert_rows(target, batch, feed.keys, newer="file_date")
-    replace_partitions(lake, table, settle(merged) if settle else merged, touched + left,
-                       may_empty=bool(left))
+    replace_partitions(lake, table, merged, touched + left, may_empty=bool(left))
 
 
 def ingest_feed(

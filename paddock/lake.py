@@ -23,7 +23,8 @@ from paddock.sources.feeds import ALL_FEEDS, FEEDS
 from paddock.sources.landing import hadoop_fs, path_exists
 
 BUCKET = "race_bucket"
-DEFAULT_BUCKET_WIDTH = 100
+#: Races in one partition. A race has some hundred laps, so this makes lap files of about 100 MB.
+DEFAULT_BUCKET_WIDTH = 10_000
 #: Storage-only column of merged marts: the batch that wrote the row last.
 WRITTEN_BY = "written_by_batch"
 #: Control table with a row for each reset of the lake.
@@ -171,12 +172,16 @@ class Lake:
     def control_path(self, name: str) -> str:
         return f"{self.root}/_control/{name}"
 
-    def stream_checkpoint(self, feed: str) -> str:
-        """Checkpoint of a feed's stream; a reset of the lake starts a new one."""
+    def progress_path(self, name: str) -> str:
+        """Control folder for progress that a reset of the lake starts anew."""
         resets = self.control_path(RESETS)
         count = self.spark.read.schema("id long").parquet(resets).count() if path_exists(
             self.spark, resets) else 0
-        return self.control_path(f"stream_{feed}" + (f"_{count}" if count else ""))
+        return self.control_path(name + (f"_{count}" if count else ""))
+
+    def stream_checkpoint(self, feed: str) -> str:
+        """Checkpoint of a feed's stream."""
+        return self.progress_path(f"stream_{feed}")
 
     def partition_values(self, path: str, part: str) -> set[str]:
         """Partition values present under a partitioned folder (a listing, no job)."""

@@ -140,8 +140,16 @@ MART_COLUMNS = ("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
 SCORE_COLUMNS = ("race_id", "driver_id", "constructor_id", "position", "points")
 
 
+def _around_races(raw: DataFrame, races: DataFrame) -> DataFrame:
+    """Raw results of ``races`` and of every race that one of them has moved from or to."""
+    wanted = races.select(F.col("race_id").alias("raceId"))
+    ids = raw.join(wanted, "raceId", "left_semi").select("resultId")
+    near = raw.join(ids, "resultId", "left_semi").select("raceId").distinct()
+    return raw.join(near, "raceId", "left_semi")
+
+
 def result_versions(landing: Landing, date: str, data_source: str, instant,
-                    columns: tuple[str, ...]) -> DataFrame:
+                    columns: tuple[str, ...], races: DataFrame | None = None) -> DataFrame:
     """Every merged result row up to ``date`` with the batch that supersedes it.
 
     One row per batch and result id (after the lowest-id rule), in silver
@@ -151,8 +159,10 @@ def result_versions(landing: Landing, date: str, data_source: str, instant,
 
     The marts read these rows several times, so the ``columns`` they use are
     checkpointed once to the shared folder instead of re-scanning the feed.
+    With ``races`` (a frame of ``race_id``) only what bears on them is worked out.
     """
-    rows = lowest_result_per_driver(landing.read_upto(RESULTS, date))
+    raw = landing.read_upto(RESULTS, date)
+    rows = lowest_result_per_driver(raw if races is None else _around_races(raw, races))
     silver = to_silver(rows, RESULTS, data_source, instant)
     w = Window.partitionBy("result_id").orderBy("file_date")
     checkpoint_root(landing.spark)
@@ -212,14 +222,17 @@ def _join_as_of(rows: DataFrame, dims: dict, with_circuit: bool) -> DataFrame:
         con, ["constructor_id", "snap_constructors"])
 
 
-def race_results_as_of(landing: Landing, date: str, data_source: str, instant) -> DataFrame:
+def race_results_as_of(landing: Landing, date: str, data_source: str, instant,
+                       races: DataFrame | None = None) -> DataFrame:
     """The race results mart after refreshing every batch up to ``date``.
 
+    ``races`` limits the work to some races; rows of a few others may appear.
+
     A batch replaces the rows of the races it delivers, so each race holds
     its current results at the last batch that delivered it, joined to the
     snapshots current at that batch.
     """
-    v = result_versions(landing, date, data_source, instant, MART_COLUMNS)
+    v = result_versions(landing, date, data_source, instant, MART_COLUMNS, races)
     last = v.groupBy("race_id").agg(F.max("file_date").alias("touch_date"))
     cur = v.join(last, "race_id").where(
         F.col("next_date").isNull() | (F.col("next_date") > F.col("touch_date"))
@@ -235,9 +248,12 @@ def race_results_as_of(landing: Landing, date: str, data_source: str, instant) -
     )
 
 
-def calculated_as_of(landing: Landing, date: str, data_source: str, instant) -> DataFrame:
+def calculated_as_of(landing: Landing, date: str, data_source: str, instant,
+                     races: DataFrame | None = None) -> DataFrame:
     """Calculated race results after merging every batch up to ``date``.
 
+    ``races`` limits the work to some races; rows of a few others may appear.
+
     Per race and driver the merge is a small state machine over the batches
     that deliver the race: a source row inserts (or, when present, updates
     position, points and score), and a batch that leaves the pair outside
@@ -247,7 +263,7 @@ def calculated_as_of(landing: Landing, date: str, data_source: str, instant) ->
     than one row. Every step is a join or an aggregate keyed by race and
     driver; the fan-out per race is bounded by the batches delivering it.
     """
-    v = result_versions(landing, date, data_source, instant, SCORE_COLUMNS)
+    v = result_versions(landing, date, data_source, instant, SCORE_COLUMNS, races)
     key = ["race_id", "driver_id"]
     touches = v.select("race_id", F.col("file_date").alias("d")).distinct()
     pairs = v.select(*key).distinct().join(touches, "race_id")

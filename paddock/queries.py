@@ -2,7 +2,8 @@
 
 Every function takes a Spark session and the folder holding the eight
 landing tables (``<dir>/<feed>.parquet``) and returns a DataFrame. Defaults:
-the batch date is the latest landed one, the season is 2020. The dominance,
+the batch date is the latest landed one, the season is 2020 (2021 for the
+list of all race results). The dominance,
 race and season reports also take a ``Lake`` in place of the folder and then
 read only its stored gold tables.
 
@@ -36,6 +37,9 @@ from paddock.workspace import new_lake
 
 DATA_SOURCE = "feed"
 SEASON = 2020
+#: Season whose whole race results are listed by default.
+RESULTS_SEASON = 2021
+
 
 class Run:
     """One job run: landing, batch date, load instant and label."""
@@ -366,6 +370,11 @@ def _race_results(spark: SparkSession, source: str | Lake) -> DataFrame:
     return source.view("gold.race_results") if isinstance(source, Lake) else Run(spark, source).race_results()
 
 
+def _standings_of(spark: SparkSession, source: str | Lake, table: str, derive) -> DataFrame:
+    """A standings table, stored (one partition per season) or derived from the mart."""
+    return source.view(table) if isinstance(source, Lake) else derive(_race_results(spark, source))
+
+
 def dominant_drivers(spark: SparkSession, sf_dir: str | Lake) -> DataFrame:
     """All-time dominant drivers: at least 50 top-ten finishes, best average first."""
     return dom.dominant(_calculated(spark, sf_dir), dom.DRIVER, dom.MIN_DRIVER_FINISHES)
@@ -440,11 +449,11 @@ def race_classification(spark: SparkSession, sf_dir: str | Lake, year: int = SEA
                         race_name: str | None = None) -> DataFrame:
     """One named race of a season from the mart, highest points first.
 
-    Without a name, the season's last race (latest date) is shown.
+    Without a name, the season's last named race (latest date) is shown.
     """
     mart = _race_results(spark, sf_dir)
     if race_name is None:
-        last = (mart.where(F.col("race_year") == year)
+        last = (mart.where((F.col("race_year") == year) & F.col("race_name").isNotNull())
                 .orderBy(F.col("race_date").desc_nulls_last(), F.col("race_id").desc())
                 .select("race_name").limit(1).collect())
         race_name = last[0].race_name if last else ""
@@ -452,19 +461,20 @@ def race_classification(spark: SparkSession, sf_dir: str | Lake, year: int = SEA
             .orderBy(F.col("points").desc_nulls_last()))
 
 
-def season_race_results(spark: SparkSession, sf_dir: str | Lake, year: int = SEASON) -> DataFrame:
+def season_race_results(spark: SparkSession, sf_dir: str | Lake,
+                        year: int = RESULTS_SEASON) -> DataFrame:
     """Every race result row of one season from the mart."""
     return _race_results(spark, sf_dir).where(F.col("race_year") == year)
 
 
 def season_driver_standings(spark: SparkSession, sf_dir: str | Lake, year: int = SEASON) -> DataFrame:
     """Driver standings of one season, best rank first."""
-    st = driver_standings(_race_results(spark, sf_dir))
+    st = _standings_of(spark, sf_dir, "gold.driver_standings", driver_standings)
     return st.where(F.col("race_year") == year).orderBy("rank")
 
 
 def season_constructor_standings(spark: SparkSession, sf_dir: str | Lake,
                                  year: int = SEASON) -> DataFrame:
     """Constructor standings of one season, best rank first."""
-    st = constructor_standings(_race_results(spark, sf_dir))
+    st = _standings_of(spark, sf_dir, "gold.constructor_standings", constructor_standings)
     return st.where(F.col("race_year") == year).orderBy("rank")

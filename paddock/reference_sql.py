@@ -256,7 +256,7 @@ CONSTRUCTOR_STANDINGS_SQL = f"""{_with(_BASE, _MART, _standings('mart', ['team']
 SELECT race_year, team, total_points, wins, rank FROM ranked_standings"""
 
 SEASON_RACE_RESULTS_SQL = f"""{_with(_BASE, _MART)}
-SELECT * FROM mart WHERE race_year = 2020"""
+SELECT * FROM mart WHERE race_year = 2021"""
 
 SEASON_DRIVER_STANDINGS_SQL = f"""{DRIVER_STANDINGS_SQL} WHERE race_year = 2020 ORDER BY rank"""
 
@@ -266,7 +266,7 @@ SEASON_CONSTRUCTOR_STANDINGS_SQL = (
 RACE_CLASSIFICATION_SQL = f"""{_with(_BASE, _MART)},
 last_race AS (
   SELECT m.race_name FROM mart m JOIN races_now r ON r.raceId = m.race_id
-  WHERE m.race_year = 2020
+  WHERE m.race_year = 2020 AND m.race_name IS NOT NULL
   ORDER BY try_strptime(CAST(r.date AS VARCHAR) || ' ' || r.time, '%Y-%m-%d %H:%M:%S')
            DESC NULLS LAST, m.race_id DESC
   LIMIT 1

@@ -176,6 +176,27 @@ class TableLanding(Landing):
             del _DATE_CACHE[key]
 
 
+def native_reader(reader, feed: Feed):
+    """``reader`` (of a session or of a stream) set up for the format a feed lands in."""
+    reader = reader.schema(feed.raw_schema)
+    if feed.fmt == CSV_HEADER:
+        return reader.option("header", True).format("csv")
+    if feed.fmt == CSV_FOLDER:
+        return reader.option("header", False).format("csv")
+    if feed.fmt == JSON_LINES:
+        return reader.format("json")
+    if feed.fmt in (JSON_ARRAY, JSON_ARRAY_FOLDER):
+        return reader.option("multiLine", True).format("json")
+    raise ValueError(f"unknown landing format {feed.fmt}")
+
+
+def with_folder_date(df: DataFrame, feed: Feed) -> DataFrame:
+    """Typed rows with ``file_date`` from the dated folder right above the feed's path."""
+    dated = rf"/(\d{{4}}-\d{{2}}-\d{{2}})/{re.escape(feed.path)}(?:/|$)"
+    date = F.regexp_extract(F.col("_metadata.file_path"), dated, 1)
+    return typed(df.withColumn("file_date", date), feed)
+
+
 class FolderLanding(Landing):
     """Dated landing folders holding each feed in its native text format."""
 
@@ -183,34 +204,18 @@ class FolderLanding(Landing):
         super().__init__(spark)
         self.root = root.rstrip("/")
 
-    def _reader(self, feed: Feed):
-        reader = self.spark.read.schema(feed.raw_schema)
-        if feed.fmt == CSV_HEADER:
-            return reader.option("header", True).format("csv")
-        if feed.fmt == CSV_FOLDER:
-            return reader.option("header", False).format("csv")
-        if feed.fmt == JSON_LINES:
-            return reader.format("json")
-        if feed.fmt in (JSON_ARRAY, JSON_ARRAY_FOLDER):
-            return reader.option("multiLine", True).format("json")
-        raise ValueError(f"unknown landing format {feed.fmt}")
-
     def read(self, feed: Feed | str) -> DataFrame:
         feed = _feed(feed)
         if not self.dates(feed):
             return self.spark.createDataFrame([], typed_schema(feed))
-        df = self._reader(feed).load(f"{self.root}/*/{feed.path}")
-        # The dated folder is the one right above the feed's path.
-        dated = rf"/(\d{{4}}-\d{{2}}-\d{{2}})/{re.escape(feed.path)}(?:/|$)"
-        date = F.regexp_extract(F.col("_metadata.file_path"), dated, 1)
-        return typed(df.withColumn("file_date", date), feed)
+        return with_folder_date(native_reader(self.spark.read, feed).load(f"{self.root}/*/{feed.path}"), feed)
 
     def batch(self, feed: Feed | str, date: str) -> DataFrame | None:
         feed = _feed(feed)
         path = f"{self.root}/{date}/{feed.path}"
         if not path_exists(self.spark, path):
             return None
-        df = self._reader(feed).load(path).withColumn("file_date", F.lit(date))
+        df = native_reader(self.spark.read, feed).load(path).withColumn("file_date", F.lit(date))
         return typed(df, feed)
 
     def _list_dates(self, feed: Feed) -> list[str]:

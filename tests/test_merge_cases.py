@@ -8,7 +8,10 @@ from __future__ import annotations
 import pytest
 
 from paddock.jobs import batches, transform
+from paddock.jobs.ingest import now
 from paddock.lake import STORED_TABLES, Lake
+from paddock.plans.silver import silver_as_of
+from paddock.queries import race_classification
 from paddock.sources.feeds import FEEDS
 from paddock.sources.landing import TableLanding, typed_schema
 from paddock.streaming.feeds import run_stream
@@ -80,3 +83,40 @@ def test_lowest_result_of_a_date_that_lands_in_two_runs(spark, tmp_path, first):
             .write.mode("append").parquet(str(tmp_path / "landed"))
         run_stream(lake, str(tmp_path / "landed"), "results", "test")
     assert [r.result_id for r in lake.view("silver.results").collect()] == [5]
+
+
+def test_season_that_a_race_leaves_is_recomputed_after_a_stop(spark, tmp_path, monkeypatch):
+    moved = [(i, 2022 if i == 3 else 2020, i, 1, "GP", None, None, "u", D3) for i in (1, 2, 3)]
+    landing = land(spark, tmp_path / "in", races=moved, results=[result(10, 3, 2, 2, 1, 25.0, D3)])
+    lake = Lake(spark, str(tmp_path / "lake"))
+    batches.scheduled(lake, landing, "test", window_end=D2)
+    with monkeypatch.context() as patch:
+        patch.setattr(transform, "refresh_standings", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            batches.scheduled(lake, landing, "test")
+    batches.scheduled(lake, landing, "test")
+    assert {r.race_year for r in lake.view("gold.driver_standings").collect()} == {2020, 2022}
+
+
+def test_last_race_without_a_name_is_not_the_default(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    schema = lake.schema("gold.race_results")
+    row = {f.name: None for f in schema.fields} | {"race_year": 2020, "race_bucket": 0}
+    rows = [row | {"race_id": 1, "race_name": "First GP", "race_date": now()}, row | {"race_id": 2}]
+    spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema) \
+        .write.partitionBy("race_bucket").parquet(lake.path("gold.race_results"))
+    assert [r.race_id for r in race_classification(spark, lake).collect()] == [1]
+
+
+@pytest.mark.parametrize("landed", [
+    [(5, D1), (5, D2), (6, D1)], [(6, D1), (6, D2), (5, D2)], [(6, D3), (5, D2), (6, D2), (5, D3), (7, D1)],
+], ids=["around_a_later_date", "back_to_an_earlier_date", "backwards"])
+def test_results_of_split_dates_end_like_the_batch_load(spark, tmp_path, landed):
+    lake, folder = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "results.parquet")
+    for rid, date in landed:
+        spark.createDataFrame([result(rid, 1, 1, 1, rid, 1.0, date)], typed_schema(FEEDS["results"])) \
+            .write.mode("append").parquet(folder)
+        run_stream(lake, folder, "results", "test")
+    landing = TableLanding(spark, str(tmp_path))
+    landing._dates = {f: [] for f in FEEDS} | {"results": [D1, D2, D3]}
+    same(lake.view("silver.results"), silver_as_of(landing, "results", D3, "test", None))

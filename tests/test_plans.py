@@ -29,7 +29,7 @@ def test_batch_read_pushes_the_date_into_the_scan(spark):
 
 def test_upsert_reads_only_touched_partitions(spark):
     run = q.Run(spark, data_dir("sf0.01"))
-    lake = new_lake(spark)
+    lake = new_lake(spark, bucket_width=50)
     rebuild.rebuild(lake, run.landing, run.previous, "test", run.instant, ["silver.lap_times"])
     feed = FEEDS["lap_times"]
     batch = ingest.silver_batch(lake, run.landing.batch(feed, run.date), feed, "test",
@@ -52,7 +52,7 @@ def test_reports_have_no_cartesian_or_python(spark, job):
 
 def test_reports_on_a_lake_scan_only_the_stored_mart(spark):
     run = q.Run(spark, data_dir("sf0.01"))
-    lake = new_lake(spark)
+    lake = new_lake(spark, bucket_width=50)
     rebuild.rebuild(lake, run.landing, run.date, "test", run.instant, ["gold.calculated_race_results"])
     report = q.dominant_drivers(spark, lake)
     scans = [line for line in plan_of(report).splitlines() if "FileScan" in line]
