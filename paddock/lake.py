@@ -3,6 +3,7 @@
 A ``Lake`` is a root folder on shared storage holding one Parquet table per
 stored table (``<root>/silver/results``, ``<root>/gold/race_results``, ...),
 a control folder for durable job progress and a staging folder for merges.
+A third layer, ``history``, holds all versions of the dimension tables.
 Every table has a fixed schema, so an absent or empty table reads as an
 empty DataFrame of the right type instead of failing schema inference.
 
@@ -17,9 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from paddock.sources.feeds import ALL_FEEDS, FEEDS
+from paddock.sources.feeds import ALL_FEEDS, FEEDS, LINEAGE
 from paddock.sources.landing import hadoop_fs, path_exists
 
 BUCKET = "race_bucket"
@@ -61,6 +62,11 @@ GOLD_SCHEMAS = {
         "race_year INT, team_name STRING, total_races BIGINT, total_points BIGINT, "
         "avg_points DOUBLE"
     ),
+    "standings_changes": (
+        "file_date STRING, race_year INT, driver_name STRING, driver_nationality STRING, "
+        "change STRING, total_points DOUBLE, wins BIGINT, rank INT, old_total_points DOUBLE, "
+        "old_wins BIGINT, old_rank INT"
+    ),
 }
 
 # Partition column of each partitioned table.
@@ -73,6 +79,7 @@ PARTITIONS = {
     "gold.calculated_race_results": BUCKET,
     "gold.driver_standings": "race_year",
     "gold.constructor_standings": "race_year",
+    "gold.standings_changes": "file_date",
 }
 
 SILVER_TABLES = tuple(f"silver.{f.name}" for f in ALL_FEEDS)
@@ -87,6 +94,7 @@ REPORT_TABLES = (
     "gold.calculated_race_results_full",
     "gold.dominant_driver_stats",
     "gold.dominant_team_stats",
+    "gold.standings_changes",
 )
 
 
@@ -125,6 +133,9 @@ class Lake:
             layer, name = table.split(".")
             if layer == "silver":
                 base = silver_schema(self.spark, name)
+            elif layer == "history":
+                fields = [f for f in silver_schema(self.spark, name) if f.name not in LINEAGE]
+                base = StructType(fields).add("version", IntegerType()).add("valid_from", StringType()).add("valid_to", StringType())
             else:
                 base = StructType.fromDDL(GOLD_SCHEMAS[name])
             part = self.partition_col(table)

@@ -234,9 +234,29 @@ def race_results_as_of(landing: Landing, date: str, data_source: str, instant,
     """
     v = result_versions(landing, date, data_source, instant, MART_COLUMNS, races)
     last = v.groupBy("race_id").agg(F.max("file_date").alias("touch_date"))
-    cur = v.join(last, "race_id").where(
-        F.col("next_date").isNull() | (F.col("next_date") > F.col("touch_date"))
-    )
+    return _mart_rows(v, last, landing, date, data_source, instant).drop("touch_date")
+
+
+def race_results_history(landing: Landing, date: str, data_source: str, instant) -> DataFrame:
+    """Every state that the races had in the mart, batch by batch.
+
+    Mart rows with the batch that wrote them (``since``) and the next one that
+    replaced the race (``until``, NULL while they are current). A race has a
+    state for each batch that delivered it.
+    """
+    v = result_versions(landing, date, data_source, instant, MART_COLUMNS)
+    touches = v.select("race_id", F.col("file_date").alias("touch_date")).distinct()
+    until = F.lead("touch_date").over(Window.partitionBy("race_id").orderBy("touch_date"))
+    return _mart_rows(v, touches.withColumn("until", until), landing, date, data_source, instant,
+                      "until").withColumnRenamed("touch_date", "since")
+
+
+def _mart_rows(versions: DataFrame, touches: DataFrame, landing: Landing, date: str, data_source: str,
+               instant, *kept: str) -> DataFrame:
+    """Results current at the given batches of their races, joined to the snapshots of those batches."""
+    cur = versions.join(touches, "race_id").where(
+        (F.col("file_date") <= F.col("touch_date"))
+        & (F.col("next_date").isNull() | (F.col("next_date") > F.col("touch_date"))))
     cal = _calendar(landing, date)
     cur = cur.join(cal, cur.touch_date == cal.batch_date)
     out = _join_as_of(cur, _as_of_dims(landing, date, data_source, instant), True)
@@ -244,7 +264,7 @@ def race_results_as_of(landing: Landing, date: str, data_source: str, instant,
         "race_id", "race_name", "race_date", "race_year", "circuit_location", "driver_number",
         "driver_name", "driver_nationality", "team", "grid", "fastest_lap",
         F.col("time").alias("race_time"), "points", "position", "file_date",
-        F.lit(instant).cast("timestamp").alias("created_date"),
+        F.lit(instant).cast("timestamp").alias("created_date"), "touch_date", *kept,
     )
 
 
