@@ -8,13 +8,18 @@ lake, and to bring a lake to the batch before the one a job should run.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from paddock.jobs.batches import replace_completed
+from paddock.jobs.ingest import BATCH_RACES, now
 from paddock.jobs.parallel import concurrently
-from paddock.lake import STORED_TABLES, Lake
+from paddock.lake import BUCKET, STORED_TABLES, Lake
+from paddock.operators.dedup import lowest_result_per_driver
 from paddock.operators.merge import overwrite_table
 from paddock.operators.standings import constructor_standings, driver_standings
 from paddock.plans.marts import calculated_as_of, race_results_as_of
 from paddock.plans.silver import silver_as_of
-from paddock.sources.feeds import FACT, FEEDS
+from paddock.sources.feeds import FACT, FEEDS, RESULTS
 from paddock.sources.landing import Landing
 
 
@@ -54,3 +59,24 @@ def rebuild(lake: Lake, landing: Landing, date: str, data_source: str, instant,
             (lambda t=t: rebuild_table(lake, landing, t, date, data_source, instant))
             for t in group
         ])
+
+
+def rebuild_to_date(lake: Lake, landing: Landing, data_source: str, date: str | None = None,
+                    instant=None) -> str:
+    """Bring every stored table to its state at batch ``date``, the latest by default.
+
+    Whatever the tables held before, they end as if each batch up to the date
+    had been loaded in order, and nothing later remains. The list of loaded
+    batches is emptied first and written last: a rebuild that was stopped
+    leaves no batch that counts as loaded, and running it again is safe. The
+    next batch then follows on as after loading batch by batch.
+    """
+    date, instant = date or landing.latest_date(), instant or now()
+    replace_completed(lake, [], data_source)
+    rebuild(lake, landing, date, data_source, instant)
+    rows = lowest_result_per_driver(landing.read_upto(RESULTS, date))
+    races = lake.with_bucket(rows.select(F.col("raceId").alias("race_id"), "file_date"))
+    (races.select("race_id", BUCKET, "file_date").distinct().hint("rebalance", "file_date")
+     .write.mode("overwrite").partitionBy("file_date").parquet(lake.control_path(BATCH_RACES)))
+    replace_completed(lake, landing.all_dates(upto=date), data_source)
+    return date
