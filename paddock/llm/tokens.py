@@ -13,7 +13,21 @@ from paddock.llm.shared import ranges
 REMEMBERED = 500_000
 #: Stands between words that are encoded in one go.
 _GAP = b"\x00"
-_TAIL = re.compile(rb"([a-z])([.,!?;:]+)(?=\s|$)")
+#: Punctuation at the end of a word, after an ASCII letter, a digit or an accented Latin letter.
+_TAIL = re.compile(rb"([!-/:-@\[-`{-~](?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*)(?=\s|$)")
+
+
+class Codes(dict):
+    """Numbers for words, in the order in which they are first asked for."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = len(self)
+        self.new.append(word)
+        return code
 
 
 class Encoder:
@@ -40,7 +54,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.code: dict[bytes, int] = {}
+        self.code = Codes()
         self.ids, self.starts, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _whole(self, text: bytes) -> np.ndarray:
@@ -62,31 +76,36 @@ class Encoder:
         ids = self._whole((b" " + _GAP + b" ").join(words) + b" " + _GAP)
         return ids[ids != self.gap], np.diff(np.r_[-1, np.flatnonzero(ids == self.gap)]) - 1
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain = [w for w in words if w.isalpha() or w.decode("utf-8", "replace").lower().isalpha()]
-        for some, letters in ((plain, True), (list(words.difference(plain)), False)):
-            found = [self._joined(some[at:at + 5_000], letters) for at in range(0, len(some), 5_000)]
-            self.code.update(zip(some, range(len(self.code), len(self.code) + len(some))))
-            self.ids = np.concatenate([self.ids, *[ids for ids, _ in found]])
-            self.lengths = np.concatenate([self.lengths, *[lengths for _, lengths in found]])
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    def _learn(self) -> None:
+        """Ids of the words that were asked for since the last time."""
+        new, self.code.new = self.code.new, []
+        plain = np.array([w.isalpha() or w.decode("utf-8", "replace").lower().isalpha() for w in new], bool)
+        ids, lengths = [], np.zeros(len(new), np.int64)
+        order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+        for letters, own in ((True, order[:plain.sum()]), (False, order[plain.sum():])):
+            for at in range(0, len(own), 5_000):
+                some = own[at:at + 5_000]
+                found, lengths[some] = self._joined([new[i] for i in some.tolist()], letters)
+                ids.append(found)
+        starts = np.empty(len(new), np.int64)
+        starts[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
+        self.ids = np.concatenate([self.ids, *ids])
+        self.starts, self.lengths = np.r_[self.starts, starts], np.r_[self.lengths, lengths]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [None if not self.wordwise or b"<|" in t or _GAP in t
-                 else _TAIL.sub(rb"\1 \2", t.lower()).split() for t in texts]
         if len(self.code) > REMEMBERED:
             self._forget()
-        new = set().union(*(s for s in split if s)) - self.code.keys()
-        if new:
-            self._learn(new)
-        found = []
-        for text, words in zip(texts, split):
-            if words is None:
-                found.append(self._whole(text))
+        code, coded = self.code.__getitem__, []
+        for text in texts:
+            if not self.wordwise or b"<|" in text or _GAP in text:
+                coded.append(None)
             else:
-                codes = np.fromiter(map(self.code.__getitem__, words), np.int64, len(words))
-                found.append(self.ids[ranges(self.starts[codes], self.lengths[codes])])
-        return found
+                words = _TAIL.sub(rb" \1", text.lower()).split()
+                coded.append(np.fromiter(map(code, words), np.int64, len(words)))
+        if self.code.new:
+            self._learn()
+        return [self._whole(text) if codes is None else self.ids[ranges(self.starts[codes], self.lengths[codes])]
+                for text, codes in zip(texts, coded)]
 
 
 @lru_cache(maxsize=1)
