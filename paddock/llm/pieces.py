@@ -26,10 +26,13 @@ from paddock.llm.shared import ranges, slices, texts_of
 
 SPACE = "▁"
 #: Words whose ids a Python worker remembers from one batch to the next.
-REMEMBERED = 300_000
+REMEMBERED = 450_000
 #: Characters of distinct words that are matched together.
 MATCHED = 150_000
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+#: Latin letters. Where no piece joins one to another character, words end there too.
+_LATIN = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+_RUN = f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"
 
 
 def _never() -> float:
@@ -77,9 +80,13 @@ class Vocabulary:
             if len(piece) > 1:
                 self.merge(piece, self.parts)
         whole = [p for p in self.rank if (len(p) == 1 or p in self.parts) and p.count(SPACE) < 2]
-        self.keys = [p.encode() for p in whole]
+        mixed = re.compile(f"[{_LATIN}][^{SPACE}{_LATIN}]|[^{SPACE}{_LATIN}][{_LATIN}]")
+        self.word = re.compile(_WORD if any(map(mixed.search, self.rank)) else _RUN)
+        keys = [p.encode() for p in whole]
+        self.lookup, self.lengths = Lookup(keys), np.array([len(k) for k in keys])
         self.ids = np.array([self.number[p] for p in whole])
         self.known_pairs, self.allowed = np.empty(0, np.int64), np.empty(0, bool)
+        self.edges: tuple[dict, dict] = {}, {}
 
     def merge(self, word: str, parts: dict | None = None) -> list[str]:
         """Plain byte-pair merging: the best pair first, the leftmost of equals."""
@@ -104,7 +111,9 @@ class Vocabulary:
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float, float]]:
         """Symbols at one end of a piece while it is merged: (symbol, made at, used up at)."""
-        found, until = [], float("inf")
+        if piece in self.edges[side]:
+            return self.edges[side][piece]
+        found, until = self.edges[side].setdefault(piece, []), float("inf")
         while True:
             made = self.rank[piece] if len(piece) > 1 else -float("inf")
             found.append((piece, made, until))
@@ -139,37 +148,53 @@ class Vocabulary:
         return self.allowed[at][which]
 
 
-def occurrences(text: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(piece, start) of every place of every piece in ``text`` (bytes plus 1, ends 0)."""
-    order, _, _ = suffix_array(text)
-    longest = max(map(len, pieces))
-    wide = np.r_[text, np.zeros(longest + 2 * FIRST, text.dtype)].astype(np.uint64)
-    key = np.zeros(len(wide) - FIRST, np.uint64)
-    for i in range(FIRST):
-        key = (key << np.uint64(9)) | wide[i:i + len(key)]
-    low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(text))
-    lengths = np.array([len(p) for p in pieces])
-    for depth in range(0, longest, FIRST):
-        own = np.flatnonzero((lengths > depth) & (low < high))
-        table = np.zeros((len(own), FIRST), np.uint64)
-        for row, p in enumerate(own.tolist()):
-            part = pieces[p][depth:depth + FIRST]
-            table[row, :len(part)] = np.frombuffer(part, np.uint8).astype(np.uint64) + 1
-        shift = np.arange(FIRST - 1, -1, -1, dtype=np.uint64) * np.uint64(9)
-        least = (table << shift).sum(axis=1, dtype=np.uint64)
-        most = (np.where(table == 0, np.uint64(511), table) << shift).sum(axis=1, dtype=np.uint64)
-        ends = []
-        for bound, strict in ((least, False), (most, True)):
-            a, b = low[own].copy(), high[own].copy()
-            while (open_ := a < b).any():
-                mid = (a + b) // 2
-                seen = key[order[np.minimum(mid, len(order) - 1)] + depth]
-                right = open_ & ((seen <= bound) if strict else (seen < bound))
-                a, b = np.where(right, mid + 1, a), np.where(open_ & ~right, mid, b)
-            ends.append(a)
-        low[own], high[own] = ends
-    count = high - low
-    return np.repeat(np.arange(len(pieces)), count), order[ranges(low, count)]
+class Lookup:
+    """Finds every place of some pieces in a text, by binary search in its suffix array."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.count = len(pieces)
+        lengths = np.array([len(p) for p in pieces])
+        self.longest = int(lengths.max())
+        #: For each seven bytes of the pieces: which ones are that long, and their least and greatest key.
+        self.steps = []
+        for depth in range(0, self.longest, FIRST):
+            own = np.flatnonzero(lengths > depth)
+            padded = b"".join(pieces[p][depth:depth + FIRST].ljust(FIRST, b"\xff") for p in own.tolist())
+            table = (np.frombuffer(padded, np.uint8).astype(np.uint64) + np.uint64(1)).reshape(-1, FIRST)
+            table[np.arange(FIRST) >= (lengths[own] - depth)[:, None]] = 0
+            shift = np.arange(FIRST - 1, -1, -1, dtype=np.uint64) * np.uint64(9)
+            most = np.where(table == 0, np.uint64(511), table)
+            self.steps.append((own, (table << shift).sum(axis=1, dtype=np.uint64),
+                               (most << shift).sum(axis=1, dtype=np.uint64)))
+
+    def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(piece, start) of every place of every piece in ``text`` (bytes plus 1, ends 0)."""
+        order, _, _ = suffix_array(text)
+        wide = np.r_[text, np.zeros(self.longest + 2 * FIRST, text.dtype)].astype(np.uint64)
+        key = np.zeros(len(wide) - FIRST, np.uint64)
+        for i in range(FIRST):
+            key = (key << np.uint64(9)) | wide[i:i + len(key)]
+        low, high = np.zeros(self.count, np.int64), np.full(self.count, len(text))
+        for step, (own, least, most) in enumerate(self.steps):
+            if step == 0:  # the whole array is one range
+                keys = key[order]
+                low[own] = np.searchsorted(keys, least)
+                high[own] = np.searchsorted(keys, most, side="right")
+                continue
+            open_ = low[own] < high[own]
+            own, least, most = own[open_], least[open_], most[open_]
+            ends = []
+            for bound, strict in ((least, False), (most, True)):
+                a, b = low[own], high[own]
+                while (left := a < b).any():
+                    mid = (a + b) // 2
+                    seen = key[order[np.minimum(mid, len(order) - 1)] + step * FIRST]
+                    right = left & ((seen <= bound) if strict else (seen < bound))
+                    a, b = np.where(right, mid + 1, a), np.where(left & ~right, mid, b)
+                ends.append(a)
+            low[own], high[own] = ends
+        count = high - low
+        return np.repeat(np.arange(self.count), count), order[ranges(low, count)]
 
 
 class Encoder:
@@ -195,8 +220,8 @@ class Encoder:
         begins = np.cumsum(sizes + 1) - sizes - 1
         text = np.frombuffer(b"\xff".join(raw) + b"\xff", np.uint8).astype(np.uint16) + 1
         text[begins + sizes] = 0
-        piece, start = occurrences(text, v.keys)
-        length = np.array([len(k) for k in v.keys])[piece]
+        piece, start = v.lookup.occurrences(text)
+        length = v.lengths[piece]
         piece = v.ids[piece]
         # A character that is no piece is an edge of its own, for the byte fallback.
         first = np.flatnonzero((text > 0) & ~((text >= 0x81) & (text <= 0xC0)))
@@ -241,11 +266,12 @@ class Encoder:
         return ids, np.bincount(word, weights=width, minlength=len(words)).astype(np.int64)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [_WORD.findall(SPACE + t.decode("utf-8", "replace").replace(" ", SPACE)) if t else []
+        words = self.vocabulary.word.findall
+        split = [words(SPACE + t.decode("utf-8", "replace").replace(" ", SPACE)) if t else []
                  for t in texts]
         if len(self.code) > REMEMBERED:
             self._forget()
-        new = sorted(set().union(*split) - self.code.keys())
+        new = list(set().union(*split) - self.code.keys())
         if new:
             plain = [w for w in new if w.count(SPACE) < 2]
             runs = [w for w in new if w.count(SPACE) >= 2]
