@@ -87,18 +87,20 @@ class Index:
         return [none if s is None else s for s in _add(stacks)]
 
     def top(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows but ``own``, ties to the smaller id."""
+        """Ids and scores of the k best rows but those of id ``own``, ties to the smaller id."""
         slices = self._scores(query)
-        wanted, sure, tied, reached = k + 1, np.zeros_like(self.all), self.all, 0
+        mine = self.ids == own
+        others = _slices((~mine).astype(np.uint8)[:, None])[0, 0] if mine.any() else self.all
+        sure, tied, reached = np.zeros_like(others), others, 0
         for w in range(len(slices) - 1, -1, -1):
             ahead = tied & slices[w]
-            if _count(sure | ahead) >= wanted:
+            if _count(sure | ahead) >= k:
                 tied, reached = ahead, reached + (1 << w)
             else:
                 sure, tied = sure | ahead, tied & ~slices[w]
         # What the dropped bits can add to a row, in units of the sliced sum.
         least = max(0, reached - int(np.abs(query).sum()))
-        over, equal = np.zeros_like(self.all), self.all
+        over, equal = np.zeros_like(others), others
         for w in range(max(len(slices), least.bit_length()) - 1, -1, -1):
             slice_ = slices[w] if w < len(slices) else np.zeros_like(self.all)
             if least >> w & 1:
@@ -106,7 +108,6 @@ class Index:
             else:
                 over, equal = over | (equal & slice_), equal & ~slice_
         rows = np.flatnonzero(np.unpackbits((over | equal).view(np.uint8), bitorder="little"))
-        rows = rows[self.ids[rows] != own]
         score = self.vectors[rows] @ query
         best = np.lexsort((self.ids[rows], -score))[:k]
         return self.ids[rows[best]], score[best]
@@ -122,7 +123,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     """(query_id, rank, vec_id, score): the k best rows of ``vectors`` for each query.
 
     A component x counts as floor(scale * x); the score is the integer inner
-    product. A query is never its own result; ties go to the smaller id.
+    product. Rows with a query's id are never its results; ties go to the smaller
+    id. Of several queries with one id the least vector counts, while every row
+    of ``vectors`` is a result of its own, even if its id is repeated.
     Vectors that are null or empty or hold a null, NaN or infinite component
     take no part, and vectors are only compared with those of their length.
     """
@@ -132,7 +135,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
         return (df.select(F.col(id_col).cast("long").alias("id"), x.alias("vector"))
                 .where(F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", bad)))
 
-    data, asked = usable(vectors), usable(queries)
+    data, asked = usable(vectors), usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = -(-data.count() // BLOCK_ROWS) or 1
     asks = -(-asked.count() // QUERY_ROWS) or 1
     at = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

@@ -22,6 +22,8 @@ from paddock.llm.shared import cut_lineage
 RANGES = 256
 #: How far a cut may be from the exact quantile, as a part of a shard's bytes.
 TOLERANCE = 0.002
+#: How far it may be to keep a group of equal texts whole.
+GROUP_TOLERANCE = 0.04
 #: Rows numbered together within a shard, about.
 SLOT_ROWS = 20_000
 #: Low bits of a coordinate that come from the text's hash and keep equal texts together.
@@ -35,7 +37,7 @@ class Node:
     shard: int
     leaves: int
     axis: str = ""
-    #: Rows with (coordinate, id) below ``cut`` go left.
+    #: Rows with (coordinate, place) below ``cut`` go left.
     cut: tuple[int, int] = (0, 0)
     below: float = 0
     bounds: tuple[int, int] = (0, 0)
@@ -66,13 +68,13 @@ def _along(axes: list[str]) -> Column:
     return F.coalesce(*[F.when(F.col("axis") == a, F.col(a)) for a in axes])
 
 
-def _narrow(rows: DataFrame, searched: list[Node], axes: list[str], slack: float) -> list[Node]:
+def _narrow(rows: DataFrame, searched: list[Node], axes: list[str], shard_bytes: float) -> list[Node]:
     """Divide the range of each searched node once; returns those not settled yet."""
     step = {n.shard: max(1, -(-(n.bounds[1] - n.bounds[0] + 1) // RANGES)) for n in searched}
     held = _beside(rows, searched, "fixed long, low long, high long, width long",
                    lambda n: (n.fixed, *n.bounds, step[n.shard])).withColumn("along", _along(axes))
     at = F.when(F.col("fixed").isNull(), F.col("along")).when(F.col("along") == F.col("fixed"),
-                                                             F.col("doc_id"))
+                                                             F.col("place"))
     sums = (held.withColumn("at", at).where("at BETWEEN low AND high")
             .groupBy("node", F.expr("(at - low) DIV width").alias("range"))
             .agg(F.sum("size").alias("size")).collect())
@@ -85,14 +87,15 @@ def _narrow(rows: DataFrame, searched: list[Node], axes: list[str], slack: float
         before, after = (ends[at - 1] if at else 0), ends[at]
         end = begin + step[node.shard]
         near_end = after - node.below < node.below - before
-        if min(node.below - before, after - node.below) <= slack:
+        off = min(node.below - before, after - node.below) / shard_bytes
+        if off <= TOLERANCE or (off <= GROUP_TOLERANCE and node.fixed is None and end - begin == 1):
             edge = end if near_end else begin
             node.cut = (edge, -1 << 63) if node.fixed is None else (node.fixed, edge)
         elif end - begin > 1:
             node.bounds, node.below = (begin, end - 1), node.below - before
             left.append(node)
         elif node.fixed is None:
-            # One group of equal texts is too heavy for either side: its ids divide it.
+            # One group of equal texts is too heavy for either side: its rows' places divide it.
             node.fixed, node.below, node.bounds = begin, node.below - before, (0, 0)
             left.append(node)
         else:
@@ -122,10 +125,10 @@ def _split(rows: DataFrame, nodes: list[Node], axes: list[str], widths: dict[str
         fresh = [n for n in searched if n.fixed is not None and n.bounds == (0, 0)]
         if fresh:
             held = (_beside(rows, fresh, "fixed long", lambda n: (n.fixed,))
-                    .where(_along(axes) == F.col("fixed")).groupBy("node").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).collect())
+                    .where(_along(axes) == F.col("fixed")).groupBy("node").agg(F.min("place").alias("a"), F.max("place").alias("b")).collect())
             for r in held:
                 next(n for n in fresh if n.shard == r["node"]).bounds = (r["a"], r["b"])
-        searched = _narrow(rows, searched, axes, TOLERANCE * shard_bytes)
+        searched = _narrow(rows, searched, axes, shard_bytes)
 
 
 def _move(rows: DataFrame, nodes: list[Node], axes: list[str]) -> DataFrame:
@@ -135,7 +138,7 @@ def _move(rows: DataFrame, nodes: list[Node], axes: list[str]) -> DataFrame:
         [(n.shard, n.axis, *n.cut, n.children[1].shard) for n in nodes if n.axis],
         "node int, axis string, edge long, own long, right int")
     held = rows.join(F.broadcast(cuts), "node", "left").withColumn("along", _along(axes))
-    goes_right = F.expr("along > edge OR (along = edge AND coalesce(doc_id, own) >= own)")
+    goes_right = F.expr("along > edge OR (along = edge AND place >= own)")
     return held.withColumn("node", F.when(goes_right, F.col("right")).otherwise(F.col("node"))).select(names)
 
 
@@ -145,15 +148,18 @@ def shard_by_bytes(docs: DataFrame, shards: int | None = None, target_bytes: int
 
     Give the number of shards, or the bytes a shard should hold. The size of a
     document is its UTF-8 bytes (none for a null text) plus 8. Equal texts
-    share a shard, except where their group is so heavy that shards would get
-    uneven. ``slot`` counts the rows of a shard from 0 without gaps. Rows with
-    a null id come first in their group; other columns are ignored.
+    share a shard unless that would put a cut more than 4% of a shard's bytes
+    out of place; then the group is divided by id. ``slot`` counts the rows of a
+    shard from 0 without gaps. Rows with a null id come first in their group;
+    other columns are ignored.
     """
     text = F.col(text_col)
     print_ = F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 64 - _HASH_BITS)
     dims = metadata(text)
+    # Rows without an id take any place; it is stored, so it stays the same.
+    place = F.coalesce(F.col(id_col).cast("long"), F.monotonically_increasing_id() - (1 << 62))
     rows = cut_lineage(docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(id_col).cast("long").alias("doc_id"), place.alias("place"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
         *[F.shiftleft(c.cast("long"), _HASH_BITS).bitwiseOR(print_).alias(a) for a, c in dims.items()]))

@@ -21,8 +21,6 @@ from paddock.llm.shared import cut_lineage, slices, texts_of
 
 #: Labelled documents to learn from; of more, those with the least id hashes are taken.
 SAMPLE_ROWS = 20_000
-#: Words a model may use.
-VOCABULARY = 1000
 FOLDS = 3
 #: A word counts as a sign of a category from so many standard errors; of many
 #: thousand words hardly one gets there by chance.
@@ -159,7 +157,7 @@ def _vocabulary(sample: DataFrame, category: str) -> list[bytes]:
     """Words that go with the category or its absence, the surest first.
 
     A group of near copies counts once, so that a word which only they hold is
-    no sign of anything.
+    no sign of anything. The labelled sample bounds how many words there are.
     """
     y = F.avg(category).alias("y")
     p = sample.groupBy("group").agg(y).agg(F.avg("y")).first()[0]
@@ -168,7 +166,7 @@ def _vocabulary(sample: DataFrame, category: str) -> list[bytes]:
     texts = F.when(F.col("z") > 0, F.col("s")).otherwise(F.col("n") - F.col("s"))
     found = (seen.groupBy("word").agg(F.count("*").alias("n"), F.sum("y").alias("s"))
              .withColumn("z", z).where((F.abs("z") >= LEAST_Z) & (texts >= LEAST_TEXTS))
-             .orderBy(F.desc(F.abs("z")), "word").limit(VOCABULARY))
+             .orderBy(F.desc(F.abs("z")), "word"))
     return [bytes(r["word"]) for r in found.collect()]
 
 

@@ -123,5 +123,4 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url",
     else:
         judged = model.transform(_featured(known, url_col)[0])
     learnt = F.when(F.col("__allow") > 0.5, "allow").otherwise("block")
-    return (judged.withColumn("verdict", F.coalesce(ruled, learnt))
-            .drop(*[c for c in judged.columns if c.startswith("__")]))
+    return judged.withColumn("verdict", F.coalesce(ruled, learnt)).select(*dict.fromkeys([*known.columns, "verdict"]))

@@ -81,3 +81,22 @@ def test_fingerprints_cover_texts_without_common_words(prose):
     a, edited, other = (signatures(" ".join(w).encode()) for w in (
         words, words[:60] + prose(2, 30).split(), words[:2] + prose(3, 88).split()))
     assert likeness(a, edited) > 0.4 and likeness(a, other) < 0.1
+
+
+def test_small_groups_of_equal_texts_stay_whole_and_rows_without_ids_are_dealt(spark, prose):
+    pairs = [(i, prose(i // 2, 40)) for i in range(200)]
+    rows = shard_by_bytes(spark.createDataFrame(pairs, "doc_id long, text string"), shards=5).collect()
+    shard = {r.doc_id: r.shard for r in rows}
+    assert all(shard[i] == shard[i + 1] for i in range(0, 200, 2))
+    nameless = spark.createDataFrame([(None, prose(1, 40))] * 60 + pairs[:20], "doc_id long, text string")
+    rows = shard_by_bytes(nameless.selectExpr("*", "1 AS place", "2 AS node"), shards=4).collect()
+    sums = [sum(r.size for r in rows if r.shard == s) for s in range(4)]
+    assert len(rows) == 80 and max(sums) < 1.3 * min(sums)
+
+
+def test_repeated_ids_lose_no_neighbours(spark):
+    rows = [(1, [1.0, 0.0])] * 6 + [(2, [0.5, 0.0]), (3, [0.4, 0.0]), (3, [0.4, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k(table, table.where("vec_id = 1"), k=3).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(1, 2), (1, 3), (1, 3)]
+    assert top_k(table.limit(0), table, k=3).count() == top_k(table, table.limit(0), k=3).count() == 0
