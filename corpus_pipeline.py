@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import language, packing, queries, repeats, simhash, toxicity
@@ -29,12 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group.
+    """The document with the least id of each near-duplicate group, once if its row is repeated.
 
     Documents with a null id are in no group and stay.
     """
     found = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return left.withColumn("__copy", copy).where("__copy = 1 OR doc_id IS NULL").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
