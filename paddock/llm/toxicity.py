@@ -60,27 +60,45 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _dot(words: np.ndarray, before: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Scores of rows given by the words they hold (0/1) and earlier probabilities."""
-    n = words.shape[1]
-    return (words @ w[:n].astype(np.float32)).astype(float) + before @ w[n:-1] + w[-1]
+class _Design:
+    """What the rows of a model hold: words, as pairs of row and word, earlier probabilities, and a bias."""
 
+    def __init__(self, row: np.ndarray, word: np.ndarray, n_words: int, before: np.ndarray):
+        self.row, self.word, self.n, self.before = row, word, n_words, before
 
-def _fit(words: np.ndarray, before: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; the last weight is the bias.
+    def scores(self, w: np.ndarray) -> np.ndarray:
+        """Every row's score under weights ``w``, the bias last."""
+        words = np.bincount(self.row, w[self.word], len(self.before))
+        return words + self.before @ w[self.n:-1] + w[-1]
 
-    Some rows at a time, so that no wide copy of the table of words is made.
+    def sums(self, of_rows: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each weight, the sum over the rows that it acts on."""
+        return np.r_[np.bincount(self.word, of_rows[self.row], self.n), (self.before ** power).T @ of_rows, of_rows.sum()]
+
+
+def _fit(design: _Design, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression on the ``used`` rows; the last weight is the bias.
+
+    Each Newton step is found by conjugate gradients, which only read the pairs
+    of row and word.
     """
-    w = np.zeros(words.shape[1] + before.shape[1] + 1)
+    w = np.zeros(design.n + design.before.shape[1] + 1)
     penalty = np.r_[np.full(len(w) - 1, RIDGE), 1e-3]
     for _ in range(25):
-        gradient, curve = penalty * w, np.diag(penalty)
-        for at in range(0, len(y), 1000):
-            x = np.c_[words[at:at + 1000], before[at:at + 1000], np.ones(len(y[at:at + 1000]))]
-            p = _sigmoid(x @ w)
-            gradient += x.T @ (p - y[at:at + 1000])
-            curve += (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
-        step = np.linalg.solve(curve, gradient)
+        p = _sigmoid(design.scores(w))
+        curve = used * (p * (1 - p) + 1e-6)
+        rest = penalty * w + design.sums(used * (p - y))
+        scale, step, follow, size = design.sums(curve, 2) + penalty, np.zeros(len(w)), 0.0, 1.0
+        enough = 1e-5 * (rest @ (rest / scale))
+        for _ in range(500):
+            z = rest / scale
+            before, size = size, rest @ z
+            if size <= enough:
+                break
+            follow = z + size / before * follow
+            bent = design.sums(curve * design.scores(follow)) + penalty * follow
+            step = step + size / (follow @ bent) * follow
+            rest = rest - size / (follow @ bent) * bent
         w -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -193,20 +211,20 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
             before = np.c_[before, np.zeros(len(rows))]
             continue
         vocabulary = _vocabulary(sample, category)
-        x = np.zeros((len(rows), len(vocabulary)), np.uint8)
+        row = word = np.empty(0, np.int64)
         if vocabulary:
             terms = sample.sparkSession.createDataFrame(
                 [(bytearray(w), i) for i, w in enumerate(vocabulary)], "word binary, at int")
             held = (sample.select("row", F.explode("words").alias("word"))
-                    .join(F.broadcast(terms), "word").select("row", "at").toArrow())
-            place = np.searchsorted(rows["row"].to_numpy(), held.column("row").to_numpy())
-            x[place, held.column("at").to_numpy()] = 1
+                    .join(F.broadcast(terms), "word").select("row", "at").distinct().toArrow())
+            row = np.searchsorted(rows["row"].to_numpy(), held.column("row").to_numpy())
+            word = held.column("at").to_numpy()
+        design = _Design(row, word, len(vocabulary), before)
         unseen = np.zeros(len(rows))
         for f in np.unique(fold):
-            own, others = fold == f, fold != f
-            w = _fit(x[others], before[others], y[others])
-            unseen[own] = _sigmoid(_dot(x[own], before[own], w))
-        w, n = _fit(x, before, y), len(vocabulary)
+            own = fold == f
+            unseen[own] = _sigmoid(design.scores(_fit(design, y, ~own)))[own]
+        w, n = _fit(design, y, np.ones(len(y))), len(vocabulary)
         chain.append(Link(category, float(w[-1]), dict(zip(vocabulary, w[:n].tolist())),
                           w[n:-1].tolist(), _best_cut(unseen, y)))
         before = np.c_[before, unseen]
