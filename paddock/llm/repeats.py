@@ -1,7 +1,9 @@
 """Removal of passages that an earlier document has too, exact to the byte.
 
 Every string of ``length`` bytes holds an anchor: of the hashed 16-byte strings
-in it, the one with the least hash. Equal strings have equal anchors, so a
+in it, the one with the least hash. Where texts that are read together have a
+stretch in common, only the first of them passes it on, so that a passage which
+many documents share is thinned out at once. Equal strings have equal anchors, so a
 first exchange of anchors finds the stretches of text that may repeat in
 another document, and a second one brings those stretches together by anchor.
 There a suffix array and its Burrows-Wheeler transform tell which of them share
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from pyspark.sql import types as T
 
 from paddock.llm.blobs import blocks, cuts, small, wide
 from paddock.llm.bwt import groups
-from paddock.llm.shared import parts_for, ranges, slices
+from paddock.llm.shared import parts_for, ranges, slices, texts_of
 
 ANCHOR = 16
 #: Starts of a stretch, whose number is stored in two bytes; longer ones are divided.
@@ -82,15 +85,51 @@ def anchors(text: np.ndarray, begins: np.ndarray, length: int):
     return least[first], doc, at[first] - begins[doc], np.diff(np.r_[first, len(at)])
 
 
+def copied(text: np.ndarray, begins: np.ndarray, ids: np.ndarray, key: np.ndarray, doc: np.ndarray,
+           start: np.ndarray, run: np.ndarray, length: int) -> np.ndarray:
+    """Which stretches equal one of a document with a smaller id, byte for byte."""
+    own = ids[doc]
+    order = np.lexsort((own, run, key))
+    new = np.r_[True, (key[order][1:] != key[order][:-1]) | (run[order][1:] != run[order][:-1])] if len(key) else []
+    first = np.empty(len(key), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))] if len(key) else []
+    found = np.flatnonzero(own[first] < own)
+    at, size = begins[doc] + start, run[found] + length - 1
+    same = text[ranges(at[found], size)] == text[ranges(at[first[found]], size)]
+    equal = np.zeros(len(key), bool)
+    if len(found):
+        equal[found] = np.logical_and.reduceat(same, np.cumsum(size) - size)
+    return equal
+
+
+def _marks(texts: list[bytes], rows: np.ndarray) -> np.ndarray:
+    """A hash of the text of each of ``rows``."""
+    used, which = np.unique(rows, return_inverse=True)
+    return np.array([xxhash.xxh32_intdigest(texts[i]) for i in used.tolist()], np.uint32)[which]
+
+
 def _found_anchors(docs: DataFrame, parts: int, length: int) -> DataFrame:
+    """Anchored stretches by bucket of their anchor.
+
+    Stretches already known to be repeats stand in a bucket below zero for the
+    part of their document, with a hash of its text in place of the anchor's.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text", 4 << 20):
-                key, doc, start, size = anchors(*_bytes(batch.column("text")), length)
-                order, bucket, begins = cuts(((key >> np.uint64(32)) % np.uint64(parts)).astype(int))
+                text, edges = _bytes(batch.column("text"))
+                key, doc, start, size = anchors(text, edges, length)
                 ids = batch.column("doc_id").to_numpy()
+                known = copied(text, edges, ids, key, doc, start, size, length)
+                bucket = ((key >> np.uint64(32)) % np.uint64(parts)).astype(int)
+                bucket[known] = -1 - _part(ids[doc[known]], parts)
+                key = key.astype(np.uint32)
+                if known.any():
+                    key[known] = _marks(texts_of(batch.column("text")), doc[known])
+                order, bucket, begins = cuts(bucket)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket, pa.int32()), blocks(key.astype(np.uint32)[order], begins),
+                    [pa.array(bucket, pa.int32()), blocks(key[order], begins),
                      blocks(small(ids[doc])[order], begins),
                      blocks(start.astype(np.uint32)[order], begins),
                      blocks(size.astype(np.uint16)[order], begins)],
@@ -115,17 +154,22 @@ def _to_parts(bucket: int, doc: np.ndarray, start: np.ndarray, run: np.ndarray,
                      "bucket": pa.array(np.full(len(part), bucket), pa.int32()),
                      "doc": blocks(small(doc)[order], begins),
                      "start": blocks(start.astype(np.uint32)[order], begins),
-                     "run": blocks(run.astype(np.uint16)[order], begins)})
+                     "run": blocks(run.astype(np.uint16)[order], begins),
+                     "mark": blocks(np.empty(0, np.uint32), np.zeros(len(begins), np.int64))})
 
 
-_PARTED = "part int, bucket int, doc binary, start binary, run binary"
+_PARTED = "part int, bucket int, doc binary, start binary, run binary, mark binary"
 
 
 def _shared_anchors(found: DataFrame, parts: int) -> DataFrame:
-    """The stretches whose anchor another document has too."""
+    """The stretches whose anchor another document has too, and the known repeats."""
 
     def run(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
+        if bucket < 0:  # known repeats of one part pass through together
+            marks = np.concatenate([np.frombuffer(h, np.uint32) for h in table.column("hash").to_pylist()])
+            known = _to_parts(-1, *_columns(table), parts)
+            return known.set_column(known.schema.get_field_index("mark"), "mark", blocks(marks, np.array([0, len(marks)])))
         key = np.concatenate([np.frombuffer(h, np.uint32) for h in table.column("hash").to_pylist()])
         doc, start, size = _columns(table)
         order = np.argsort(key, kind="stable")
@@ -149,16 +193,18 @@ def _in_order(docs: pa.Table, id_col: str, text_col: str) -> pa.Table:
     return docs.sort_by([(id_col, "ascending"), (text_col, "ascending")])
 
 
-def _stretches(docs: DataFrame, shared: DataFrame, id_col: str, text_col: str,
+def _stretches(docs: DataFrame, part: str, shared: DataFrame, id_col: str, text_col: str,
                length: int) -> DataFrame:
-    """The text of those stretches, by bucket of their anchor."""
+    """The text of those stretches, by bucket of their anchor; known repeats pass by without one."""
 
     def run(texts: pa.Table, rows: pa.Table) -> pa.Table:
         texts = _in_order(texts.select([id_col, text_col]), id_col, text_col)
         text, begins = _bytes(texts.column(text_col))
         pack, found = zstandard.ZstdCompressor(level=1), []
-        for bucket, doc, start, size in zip(*(rows.column(c).to_pylist()
-                                              for c in ("bucket", "doc", "start", "run"))):
+        for part, bucket, doc, start, size, mark in zip(*(rows.column(c).to_pylist() for c in rows.column_names)):
+            if bucket < 0:
+                found.append((-1 - part, b"", doc, start, size, mark))
+                continue
             ids = wide(doc, len(start) // 4)
             row = _rows_of(texts.column(id_col), ids)
             at = begins[row] + np.frombuffer(start, np.uint32)
@@ -169,14 +215,14 @@ def _stretches(docs: DataFrame, shared: DataFrame, id_col: str, text_col: str,
             found.append((bucket, pack.compress(text[ranges(at, bytes_)].tobytes()),
                           small(ids[whole]).tobytes(),
                           np.frombuffer(start, np.uint32)[whole].tobytes(),
-                          np.frombuffer(size, np.uint16)[whole].tobytes()))
-        names = ["bucket", "text", "doc", "start", "run"]
-        kinds = [pa.int32(), *[pa.binary()] * 4]
-        columns = list(zip(*found)) or [[]] * 5
+                          np.frombuffer(size, np.uint16)[whole].tobytes(), b""))
+        names = ["bucket", "text", "doc", "start", "run", "mark"]
+        kinds = [pa.int32(), *[pa.binary()] * 5]
+        columns = list(zip(*found)) or [[]] * 6
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    return docs.groupBy("__part").cogroup(shared.groupBy("part")).applyInArrow(
-        run, "bucket int, text binary, doc binary, start binary, run binary")
+    return docs.groupBy(part).cogroup(shared.groupBy("part")).applyInArrow(
+        run, "bucket int, text binary, doc binary, start binary, run binary, mark binary")
 
 
 def repeated_starts(text: bytes, doc: np.ndarray, start: np.ndarray, run: np.ndarray, length: int):
@@ -207,6 +253,9 @@ def repeated_starts(text: bytes, doc: np.ndarray, start: np.ndarray, run: np.nda
 def _removed(stretches: DataFrame, parts: int, length: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
+        if bucket < 0:
+            part = pa.array([-1 - bucket] * len(table), pa.int32())
+            return table.drop_columns("text").add_column(0, "part", part)
         unpack = zstandard.ZstdDecompressor()
         text = b"".join(unpack.decompress(t) for t in table.column("text").to_pylist())
         doc, start, size = _columns(table)
@@ -231,14 +280,15 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     ones are replaced, all others stay as they are.
     """
     docs = docs.drop(kept_col, spans_col)
+    part = "_".join(["part", *docs.columns])  # no column has this name
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0]
     parts = parts_for(docs, PART_BYTES, total)
     parts = 2 * parts + 1
     ids = F.col(id_col).cast("long")
-    parted = docs.withColumn("__part", _part_column(ids, parts))
+    parted = docs.withColumn(part, _part_column(ids, parts))
     found = _found_anchors(docs.select(ids.alias("doc_id"), F.col(text_col).alias("text"))
                            .where("doc_id IS NOT NULL AND octet_length(text) > 0"), parts, length)
-    stretches = _stretches(parted, _shared_anchors(found, parts), id_col, text_col, length)
+    stretches = _stretches(parted, part, _shared_anchors(found, parts), id_col, text_col, length)
     removed = _removed(stretches, parts, length)
     names = docs.columns
 
@@ -248,7 +298,16 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
         doc, start, size = _columns(gone)
         change = np.zeros(len(text) + 1, np.int32)
         if len(doc):
-            at = begins[_rows_of(rows.column(id_col), doc)] + start
+            row = _rows_of(rows.column(id_col), doc)
+            marks = [np.frombuffer(m, np.uint32) if m else np.full(len(s) // 4, -1)
+                     for m, s in zip(gone.column("mark").to_pylist(), gone.column("start").to_pylist())]
+            mark = np.concatenate(marks).astype(np.int64)
+            told = np.flatnonzero(mark >= 0)
+            if len(told):  # found in a text that may be another one with the same id
+                own = rows.column(text_col).cast(pa.binary()).to_pylist()
+                other = told[_marks([t or b"" for t in own], row[told]) != mark[told]]
+                row, start, size = (np.delete(x, other) for x in (row, start, size))
+            at = begins[row] + start
             np.add.at(change, at, 1)
             np.add.at(change, at + size + length - 1, -1)
         out = np.cumsum(change)[:-1] > 0
@@ -272,4 +331,4 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     span = T.StructType().add("start", "long").add("end", "long")
     kinds = T.StructType([*docs.schema.fields, T.StructField(kept_col, T.BinaryType()),
                           T.StructField(spans_col, T.ArrayType(span))])
-    return parted.groupBy("__part").cogroup(removed.groupBy("part")).applyInArrow(run, kinds)
+    return parted.groupBy(part).cogroup(removed.groupBy("part")).applyInArrow(run, kinds)

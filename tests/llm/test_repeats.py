@@ -5,6 +5,7 @@ import re
 import numpy as np
 
 from paddock.llm.bwt import groups
+from paddock.llm import repeats
 from paddock.llm.repeats import without_repeats
 
 
@@ -58,3 +59,22 @@ def test_long_periodic_passages_go_as_a_whole(spark, prose):
     rows = [(1, "-" * 70_000), (2, "-" * 70_000 + prose(1, 20))]
     got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in got} == {1: "-" * 70_000, 2: prose(1, 20)}
+
+
+def test_a_passage_of_all_documents_is_passed_on_once(spark, prose):
+    shared = prose(1, 60)
+    texts = [f"{prose(i + 10, 9)} {shared} {prose(i + 900, 9)}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = repeats._found_anchors(docs, 1, 50).where("bucket >= 0")
+    starts = sum(len(r.run) // 2 for r in found.collect())
+    assert starts < 300 * 30  # those of the passage would be more
+    want = plain([(i, t.encode()) for i, t in enumerate(texts)], 50)
+    got = without_repeats(docs.withColumnRenamed("text", "__part"), text_col="__part").collect()
+    assert {r.doc_id: (bytes(r.kept), [(s.start, s.end) for s in r.removed]) for r in got} == want
+
+
+def test_texts_that_share_an_id_are_not_mistaken_for_each_other(spark, prose):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, b), (2, a), (2, b), (3, c)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == sorted(rows)
