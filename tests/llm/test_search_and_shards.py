@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from paddock.llm.bitsliced import top_k
 from paddock.llm.packing import pack
 from paddock.llm.sharding import shard_by_bytes
-from paddock.llm.spotsigs import edited_likeness, likeness, signatures
+from paddock.llm.spotsigs import edited_likeness, likeness, signatures, similar_documents
 from paddock.llm.urls import Rule, judge
 
 
@@ -83,6 +83,29 @@ def test_fingerprints_cover_texts_without_common_words(prose):
     assert likeness(a, edited) > 0.4 and likeness(a, other) < 0.1
 
 
+def test_similar_documents_equal_all_pairs(spark, prose):
+    def text(i):
+        words = prose(i % 12, 20 + 9 * (i % 12)).split()
+        for j in range(i // 12):
+            words[(7 * j + i) % len(words)] = f"new{i}x{j}"
+        return "the " + " of ".join(" ".join(words[k:k + 3]) for k in range(0, len(words), 3))
+
+    texts = [text(i) for i in range(96)] + [text(3), None, "", "the of", text(40)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, text(3))], "doc_id long, text string")
+    marks = [signatures((t or "").encode()) for t in texts]
+    first = [next(j for j in range(i + 1) if np.array_equal(marks[i], marks[j])) for i in range(len(texts))]
+    for least in (0.5, 0.8):
+        members, links = similar_documents(docs.withColumn("a", docs.text), least)
+        assert sorted(map(tuple, members.collect())) == list(enumerate(first))
+        reps = sorted(set(first))
+        wanted = {(a, b): likeness(marks[a], marks[b]) for a in reps for b in reps if a < b}
+        wanted = {pair: value for pair, value in wanted.items() if value >= least}
+        found = links.collect()
+        assert len(found) == len(wanted) > 10 and {(r.a, r.b): r.likeness for r in found} == wanted
+    members, links = similar_documents(docs.limit(0))
+    assert members.count() == links.count() == 0
+
+
 def test_small_groups_of_equal_texts_stay_whole_and_rows_without_ids_are_dealt(spark, prose):
     pairs = [(i, prose(i // 2, 40)) for i in range(200)]
     rows = shard_by_bytes(spark.createDataFrame(pairs, "doc_id long, text string"), shards=5).collect()
