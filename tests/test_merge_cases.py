@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from paddock.jobs import batches, transform
-from paddock.jobs.ingest import now
+from paddock.jobs.ingest import ingest_feed, now
 from paddock.lake import STORED_TABLES, Lake
 from paddock.plans.silver import silver_as_of
 from paddock.queries import race_classification
@@ -120,3 +120,18 @@ def test_results_of_split_dates_end_like_the_batch_load(spark, tmp_path, landed)
     landing = TableLanding(spark, str(tmp_path))
     landing._dates = {f: [] for f in FEEDS} | {"results": [D1, D2, D3]}
     same(lake.view("silver.results"), silver_as_of(landing, "results", D3, "test", None))
+
+
+def test_batch_adds_files_and_rewrites_only_partitions_with_replaced_rows(spark, tmp_path):
+    lap = lambda race, lap, ms, date: (race, 1, lap, 1, "1:30.000", ms, date)
+    landing = land(spark, tmp_path / "in", lap_times=[
+        lap(1, 8, 90000, D1), lap(2, 8, 90000, D1), lap(1, 9, 91000, D3), lap(2, 8, 92000, D3)])
+    lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1)
+    files = lambda race: {f for f in lake.read("silver.lap_times").inputFiles() if f"race_bucket={race}/" in f}
+    for date in (D1, D2):
+        ingest_feed(lake, landing, "lap_times", date, "test")
+    before = {race: files(race) for race in (1, 2)}
+    ingest_feed(lake, landing, "lap_times", D3, "test")
+    assert before[1] < files(1) and not before[2] & files(2)
+    ingest_feed(lake, landing, "lap_times", D1, "test")
+    same(lake.view("silver.lap_times"), silver_as_of(landing, "lap_times", D3, "test", None))
