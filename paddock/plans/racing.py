@@ -48,9 +48,9 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 def race_trace(lap_times: DataFrame) -> DataFrame:
     """Every car's elapsed time after each lap, and its gaps to the leader and the car ahead.
 
-    The rows of a race are brought together once; both windows work there.
+    Both windows work where the rows are if each race is in one partition.
     """
-    laps = _timed_laps(lap_times).where("lap >= 1").select(*_CAR, "lap", "milliseconds").repartition("race_id")
+    laps = _timed_laps(lap_times).where("lap >= 1").select(*_CAR, "lap", "milliseconds")
     driven = Window.partitionBy(*_CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     elapsed = F.when(F.count("milliseconds").over(driven) == F.col("lap"), F.sum("milliseconds").over(driven))
     rows = laps.withColumn("elapsed_ms", elapsed.cast("long"))
