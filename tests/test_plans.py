@@ -7,6 +7,7 @@ import pytest
 
 from support import data_dir
 from paddock import queries as q
+from paddock.analysis import race_trace
 from paddock.jobs import ingest, rebuild
 from paddock.lake import BUCKET
 from paddock.operators.merge import in_values, touched_values, upsert_rows
@@ -41,6 +42,11 @@ def test_upsert_reads_only_touched_partitions(spark):
     assert not any(word in plan for word in FORBIDDEN)
 
 
+def test_laps_are_shuffled_once_to_merge_and_trace_them(spark):
+    plan = plan_of(race_trace(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == 1 and "rangepartitioning(raceId" in plan
+
+
 @pytest.mark.parametrize("job", [q.dominant_drivers, q.dominant_team_stats, q.race_pace,
                                  q.calculated_results_full, q.season_driver_standings])
 def test_reports_have_no_cartesian_or_python(spark, job):
