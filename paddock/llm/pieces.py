@@ -25,8 +25,10 @@ from paddock.llm.bwt import FIRST, suffix_array
 from paddock.llm.shared import ranges, slices, texts_of
 
 SPACE = "▁"
-#: Words whose ids a Python worker remembers from one batch to the next.
-REMEMBERED = 450_000
+#: Words whose ids a Python worker remembers from one batch to the next; beyond it the rarest are forgotten.
+REMEMBERED = 200_000
+#: Bytes of text that are encoded or decoded at a time.
+AT_ONCE = 1 << 20
 #: Characters of distinct words that are matched together.
 MATCHED = 150_000
 _WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
@@ -202,11 +204,17 @@ class Encoder:
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
-        self._forget()
+        self.code: dict[str, int] = {}
+        self.ids, self.lengths, self.uses = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _forget(self) -> None:
-        self.code: dict[str, int] = {}
-        self.ids, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        """Keep the words met most often, at most half of those that may be remembered."""
+        often = np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2]
+        kept = np.sort(often[self.uses[often] > 1])
+        starts, words = np.cumsum(self.lengths) - self.lengths, list(self.code)
+        self.ids = self.ids[ranges(starts[kept], self.lengths[kept])]
+        self.lengths, self.uses = self.lengths[kept], self.uses[kept]
+        self.code = {words[k]: i for i, k in enumerate(kept.tolist())}
 
     def _fallback(self, symbols: list[str]) -> list[int]:
         number = self.vocabulary.number
@@ -280,11 +288,15 @@ class Encoder:
             matched = [self.match(plain[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             rest = [self._fallback(self.vocabulary.merge(w)) for w in runs]
             self.code.update(zip(plain + runs, range(len(self.code), len(self.code) + len(new))))
-            self.ids = np.concatenate([self.ids, *[i for i, _ in matched], *[np.array(r, np.int64) for r in rest]])
+            self.ids = np.concatenate([self.ids, *[i.astype(np.int32) for i, _ in matched],
+                                       *[np.array(r, np.int32) for r in rest]])
             self.lengths = np.concatenate([self.lengths, *[n for _, n in matched],
                                            np.array([len(r) for r in rest], np.int64)])
+            self.uses = np.r_[self.uses, np.zeros(len(new), np.int64)]
         starts = np.cumsum(self.lengths) - self.lengths
         codes = [np.fromiter(map(self.code.__getitem__, w), np.int64, len(w)) for w in split]
+        if codes:
+            self.uses += np.bincount(np.concatenate(codes), minlength=len(self.uses))
         return [self.ids[ranges(starts[c], self.lengths[c])] for c in codes]
 
 
@@ -297,24 +309,24 @@ def _model(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(docs: DataFrame, model: str | None = None, keep_text: bool = False) -> DataFrame:
+def encode(docs: DataFrame, *kept: str, model: str | None = None) -> DataFrame:
     """(doc_id, ids) of every text; ids are little-endian unsigned 32-bit numbers.
 
-    A null text has no ids, like an empty one. Other columns are ignored; the
-    text itself is returned too if ``keep_text`` is set.
+    A null text has no ids, like an empty one. Columns named in ``kept`` are
+    returned too.
     """
-    path = _model(model)
-    kept = ["doc_id", "text"] if keep_text else ["doc_id"]
+    path, kept = _model(model), ["doc_id", *kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 4 << 20):
+            for batch in slices(whole, "text", AT_ONCE):
                 ids = encoder(path).encode(texts_of(batch.column("text")))
                 ids = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, ids], [*kept, "ids"])
 
-    kinds = "doc_id long, text string, ids binary" if keep_text else "doc_id long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(run, kinds)
+    fields = docs.select(*kept).schema.fields
+    rows = docs.select(*dict.fromkeys([*kept, "text"]))
+    return rows.mapInArrow(run, T.StructType([*fields, T.StructField("ids", T.BinaryType())]))
 
 
 def decode(encoded: DataFrame, *kept: str, model: str | None = None) -> DataFrame:
@@ -327,7 +339,7 @@ def decode(encoded: DataFrame, *kept: str, model: str | None = None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "ids", 4 << 20):
+            for batch in slices(whole, "ids", AT_ONCE):
                 texts = [spelled_out(np.frombuffer(i or b"", "<u4"), spelling(path))
                          for i in batch.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays(

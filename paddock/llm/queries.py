@@ -40,12 +40,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in SentencePiece ids, and whether they decode to its text again."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = pieces.encode(docs, keep_text=True)
-    found = pieces.decode(encoded.withColumnRenamed("text", "given"), "given")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = table(spark, folder, "documents").select("doc_id", "text", digest.alias("given"))
+    found = pieces.decode(pieces.encode(docs, "given"), "given")
     return found.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"),
-        (F.col("text") == F.coalesce("given", F.lit(""))).alias("round_trip"))
+        (F.sha2("text", 256) == F.col("given")).alias("round_trip"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import time
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from paddock.llm import pieces
 from paddock.llm.pieces import Encoder, decode, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -35,3 +36,13 @@ def test_long_runs_of_spaces_take_no_quadratic_time():
     ids = encoder.encode([text.encode()])[0].tolist()
     assert time.process_time() - begun < 5
     assert ids == SentencePieceProcessor(model_file=MODEL).encode(text)
+
+
+def test_frequent_words_stay_when_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 20)
+    encoder, library = Encoder(MODEL), SentencePieceProcessor(model_file=MODEL)
+    for i in range(5):
+        text = "often often again again " + " ".join(f"rare{i}x{j}" for j in range(30))
+        assert encoder.encode([text.encode()])[0].tolist() == library.encode(text)
+    encoder.encode([b"often again"])
+    assert {"\u2581often", "\u2581again"} <= encoder.code.keys() and len(encoder.code) <= 20
