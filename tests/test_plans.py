@@ -11,6 +11,8 @@ from paddock.analysis import race_trace
 from paddock.jobs import ingest, rebuild
 from paddock.lake import BUCKET
 from paddock.operators.merge import in_values, touched_values, upsert_rows
+from paddock.plans.silver import current_raw
+from paddock.sources import landing as landing_files
 from paddock.sources.feeds import FEEDS
 from paddock.sources.landing import TableLanding
 from paddock.workspace import new_lake
@@ -47,6 +49,13 @@ def test_laps_are_shuffled_once_to_merge_and_trace_them(spark):
     assert plan.count("Exchange") == 1 and "rangepartitioning(raceId" in plan
 
 
+def test_large_feeds_are_sorted_in_more_partitions(spark, monkeypatch):
+    laps = lambda: current_raw(TableLanding(spark, data_dir("sf0.001")), "lap_times", "9999")
+    few = laps().rdd.getNumPartitions()
+    monkeypatch.setattr(landing_files, "SORTED_PARQUET", 8_000)
+    assert few <= spark.sparkContext.defaultParallelism < laps().rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("job", [q.dominant_drivers, q.dominant_team_stats, q.race_pace,
                                  q.calculated_results_full, q.season_driver_standings])
 def test_reports_have_no_cartesian_or_python(spark, job):
