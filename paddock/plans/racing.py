@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_per_group
+from paddock.plans.silver import needed
 
 _CAR = ("race_id", "driver_id")
 
@@ -18,7 +19,13 @@ def _timed_laps(lap_times: DataFrame, *needed: str) -> DataFrame:
     return lap_times.dropna(subset=["driver_id", "lap", *needed])
 
 
-def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def _one_line(laps: DataFrame, stops: DataFrame, parts: int) -> DataFrame:
+    """Laps and stops together, each race in one of at least ``parts`` partitions."""
+    both = laps.unionByName(stops)
+    return both.repartition(*needed(both, parts), "race_id")
+
+
+def stint_pace(lap_times: DataFrame, pit_stops: DataFrame, parts: int = 0) -> DataFrame:
     """Laps between pit stops with their pace and how it drifts.
 
     A stop on a lap ends a stint with that lap. Laps and stop laps of a car are
@@ -31,11 +38,11 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     laps = _timed_laps(lap_times).select(
         *_CAR, "lap", F.lit(None).cast("long").alias("stop_ms"), F.lit(0).alias("stops"), "milliseconds")
     line = Window.partitionBy(*_CAR).orderBy("lap", "stops").rowsBetween(Window.unboundedPreceding, -1)
-    parts = laps.unionByName(stops).withColumn(
+    driving = _one_line(laps, stops, parts).withColumn(
         "stint", (F.coalesce(F.sum("stops").over(line), F.lit(0)) + 1).cast("int"))
     driven = F.col("stops") == 0
     lap = F.when(driven, F.col("lap"))
-    found = parts.groupBy(*_CAR, "stint").agg(
+    found = driving.groupBy(*_CAR, "stint").agg(
         F.min(lap).alias("first_lap"), F.max(lap).alias("last_lap"), F.count(lap).alias("laps"),
         F.min("milliseconds").alias("best_ms"), F.avg("milliseconds").alias("avg_ms"),
         F.count("milliseconds").alias("timed"),

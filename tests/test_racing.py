@@ -47,6 +47,14 @@ def test_overtakes_tell_pit_stops_from_passes_on_the_track(spark):
     assert found == {"a": (0, 0, 1, 1), "b": (1, 0, 0, 0), "c": (0, 1, 0, 0)}
 
 
+def test_stints_deal_the_laps_once(spark):
+    laps = frame(spark, [(1, 1, 1, 1, 100)], LAPS)
+    stops = frame(spark, [(1, 1, 1, 7)], "race_id long, driver_id long, lap int, milliseconds int")
+    for plan in (racing.stint_pace,):
+        found = plan(laps, stops, 64)
+        assert found.count() == 1 and found.rdd.getNumPartitions() == 64
+
+
 def test_times_of_other_forms_are_no_times(spark):
     texts = ["1:23.456", "0:59.999", "12:00.000", "1:60.000", "1:2.345", "\\N", "", None, "1:23.456\n", "9" * 30 + ":00.000"]
     found = [r[0] for r in frame(spark, [(t,) for t in texts], "t string").select(racing.lap_ms(F.col("t"))).collect()]
