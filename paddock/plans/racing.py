@@ -70,33 +70,32 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
         (F.col("elapsed_ms") - least).alias("gap_ms"), (F.col("elapsed_ms") - ahead).alias("interval_ms"))
 
 
-def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def overtakes(lap_times: DataFrame, pit_stops: DataFrame, parts: int = 0) -> DataFrame:
     """Passes made and suffered by every driver of every race, on the track and through pit stops.
 
-    Cars that swap places between two laps are found by a join within the lap,
-    which only lets through the pairs that did.
+    Laps and stops of a car are put in one line, which tells its position one lap
+    before and whether it has just stopped. Cars that swap places are then found
+    among those on the same lap, a few dozen at most. All of it works on whole
+    races, after one shuffle.
     """
-    laps = _timed_laps(lap_times, "position").select(*_CAR, "lap", "position")
-    before = Window.partitionBy(*_CAR).orderBy("lap")
-    moves = laps.withColumns({"was": F.lag("position").over(before), "last": F.lag("lap").over(before)}).where(
-        F.col("last") == F.col("lap") - 1)
-    stops = (_timed_laps(pit_stops).select(*_CAR, F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-             .distinct().withColumn("pit", F.lit(True)))
-    passed = moves.join(stops, [*_CAR, "lap"], "left").select(
-        F.col("race_id").alias("race"), F.col("lap").alias("on"), F.col("driver_id").alias("victim"),
-        F.col("was").alias("ahead"), F.col("position").alias("behind"), F.coalesce("pit", F.lit(False)).alias("pit"))
-    passes = moves.join(passed, F.col("race_id").eqNullSafe(F.col("race")) & (F.col("lap") == F.col("on"))
-                        & (F.col("was") > F.col("ahead")) & (F.col("position") < F.col("behind")))
-    counts = passes.groupBy("race_id", "driver_id", "victim", "pit").count()
-    one = lambda who, kind, pit: F.struct(F.col(who).alias("driver_id"), F.lit(kind).alias("kind"),
-                                          F.when(F.col("pit") == pit, F.col("count")).otherwise(0).alias("n"))
-    kinds = {"track_passes": ("driver_id", False), "pit_passes": ("driver_id", True),
-             "track_losses": ("victim", False), "pit_losses": ("victim", True)}
-    told = counts.select("race_id", F.explode(F.array(*[one(who, k, pit) for k, (who, pit) in kinds.items()])).alias("t"))
-    cars = laps.select(*_CAR, F.lit("").alias("kind"), F.lit(0).cast("long").alias("n")).distinct()
-    rows = told.select("race_id", "t.*").unionByName(cars)
-    return rows.groupBy(*_CAR).agg(*[
-        F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).cast("long").alias(k) for k in kinds])
+    laps = _timed_laps(lap_times, "position").select(*_CAR, "lap", "position", F.lit(False).alias("pit"))
+    stops = _timed_laps(pit_stops).select(*_CAR, "lap", F.lit(None).cast("int").alias("position"), F.lit(True).alias("pit"))
+    line = Window.partitionBy(*_CAR).orderBy(F.col("lap").cast("long"))
+    moves = _one_line(laps, stops, parts).withColumns({
+        "was": F.max("position").over(line.rangeBetween(-1, -1)), "pit": F.max("pit").over(line.rangeBetween(-1, 0)),
+    }).where("position IS NOT NULL")
+    level = moves.groupBy("race_id", "lap").agg(F.collect_list(F.struct("driver_id", "was", "position", "pit")).alias("cars"))
+    passes = lambda a, b: (a["was"] > b["was"]) & (a["position"] < b["position"])
+    count = lambda test: F.size(F.filter("cars", test))
+    told = level.select("race_id", F.inline(F.transform("cars", lambda a: F.struct(
+        a["driver_id"].alias("driver_id"), a["pit"].alias("pit"),
+        count(lambda b: passes(a, b) & ~b["pit"]).alias("track_passes"),
+        count(lambda b: passes(a, b) & b["pit"]).alias("pit_passes"),
+        count(lambda b: passes(b, a)).alias("losses")))))
+    lost = lambda pit: F.sum(F.when(F.col("pit") == pit, F.col("losses")).otherwise(0))
+    return told.groupBy(*_CAR).agg(
+        F.sum("track_passes").alias("track_passes"), F.sum("pit_passes").alias("pit_passes"),
+        lost(False).alias("track_losses"), lost(True).alias("pit_losses"))
 
 
 def lap_ms(text: Column) -> Column:

@@ -47,10 +47,10 @@ def test_overtakes_tell_pit_stops_from_passes_on_the_track(spark):
     assert found == {"a": (0, 0, 1, 1), "b": (1, 0, 0, 0), "c": (0, 1, 0, 0)}
 
 
-def test_stints_deal_the_laps_once(spark):
+def test_stints_and_overtakes_deal_the_laps_once(spark):
     laps = frame(spark, [(1, 1, 1, 1, 100)], LAPS)
     stops = frame(spark, [(1, 1, 1, 7)], "race_id long, driver_id long, lap int, milliseconds int")
-    for plan in (racing.stint_pace,):
+    for plan in (racing.stint_pace, racing.overtakes):
         found = plan(laps, stops, 64)
         assert found.count() == 1 and found.rdd.getNumPartitions() == 64
 
