@@ -14,7 +14,8 @@ import tempfile
 
 import pytest
 
-from paddock.sources.landing import FolderLanding
+from paddock.sources.feeds import PIT_STOPS
+from paddock.sources.landing import FolderLanding, array_pieces, array_rows, native_reader, with_folder_date
 
 SENTINEL = "\\N"
 
@@ -103,6 +104,28 @@ def test_multiline_arrays_and_headerless_splits(spark, landing_root):
     assert q[101].q1 == "" and q[101].q2 == SENTINEL and q[100].q3 == "2:20.1"
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+@pytest.mark.parametrize("duration", ["30.5", 'a "quoted\\" } {', "}", "\\"])
+def test_one_array_is_read_by_many_tasks(spark, tmp_path, indent, duration):
+    # Made-up stops; braces, quotes and backslashes in a text must not cut a row.
+    folder = tmp_path / "a folder" / "2031-02-09"
+    folder.mkdir(parents=True)
+    stops = [{"raceId": 10, "driverId": n, "stop": n % 3, "lap": SENTINEL, "time": SENTINEL, "milliseconds": n}
+             for n in range(200)]
+    stops[70]["duration"] = duration
+    (folder / PIT_STOPS.path).write_text(json.dumps(stops, indent=indent), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = array_rows(array_pieces(spark.read, str(folder)), PIT_STOPS)
+        assert "}" in duration or rows.rdd.getNumPartitions() > 5
+        whole = with_folder_date(native_reader(spark.read, PIT_STOPS).load(str(folder)), PIT_STOPS)
+        assert sorted(map(str, rows.collect())) == sorted(map(str, whole.collect()))
+        assert rows.where("file_date = '2031-02-09' and lap is null").count() == 200
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_folder_landing_loads_through_every_batch(spark, landing_root):
     from paddock.jobs import batches
     from paddock.workspace import new_lake
