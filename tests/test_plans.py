@@ -56,6 +56,17 @@ def test_large_feeds_are_sorted_in_more_partitions(spark, monkeypatch):
     assert few <= spark.sparkContext.defaultParallelism < laps().rdd.getNumPartitions()
 
 
+def test_large_feeds_are_read_by_more_tasks(spark, monkeypatch, tmp_path):
+    (spark.range(5_000).selectExpr("id DIV 100 AS raceId", "id % 20 AS driverId", "int(id % 70) AS lap", "int(id % 20) AS position",
+                                   "'1:30.000' AS time", "int(90000 + id) AS milliseconds", "'2025-01-05' AS file_date")
+     .coalesce(1).write.parquet(f"{tmp_path}/lap_times.parquet"))
+    laps = lambda: TableLanding(spark, str(tmp_path)).read("lap_times")
+    monkeypatch.setattr(landing_files, "SORTED_PARQUET", 500)
+    monkeypatch.setattr(landing_files, "READ_PARQUET", 2_000)
+    assert laps().rdd.getNumPartitions() > 5
+    assert laps().sparkSession is spark and laps().selectExpr("count(*)", "sum(milliseconds)").first() == (5_000, 462_497_500)
+
+
 @pytest.mark.parametrize("job", [q.dominant_drivers, q.dominant_team_stats, q.race_pace,
                                  q.calculated_results_full, q.season_driver_standings])
 def test_reports_have_no_cartesian_or_python(spark, job):
